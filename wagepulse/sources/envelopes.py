@@ -48,8 +48,13 @@ def readable_observation_envelopes(snapshots: DataFrame) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop landing copies: rows equal in (snapshot_id, position) are one row."""
-    return rows.dropDuplicates(["snapshot_id", "position"])
+    """Drop landing copies: rows equal in (snapshot_id, position) are one row.
+
+    Copies of a landed row are identical in every column, so a plain
+    ``distinct`` over the selected columns removes them; it runs as a hash
+    aggregate that collapses copies map-side, before any shuffle.
+    """
+    return rows.distinct()
 
 
 def read_snapshot(landing: Landing) -> DataFrame:
@@ -90,7 +95,7 @@ def envelope_audit(landing: Landing) -> DataFrame:
     ]
     actual = (
         reduce(DataFrame.unionByName, keys)
-        .dropDuplicates(["snapshot_id", "position"])
+        .distinct()
         .groupBy("snapshot_id")
         .agg(F.count(F.lit(1)).alias("actual_rows"))
     )
