@@ -135,63 +135,51 @@ def cpi_quality(staged: DataFrame) -> DataFrame:
 SUITE_NAMES = ("unemployment", "vacancies", "wages", "cpi")
 
 
-def suite_problems(result: DataFrame) -> DataFrame:
-    """Why a check result is unusable: one row per problem, empty when valid.
+def suite_problems(result: DataFrame) -> tuple[list[str], list[tuple]]:
+    """Evaluate a check result; return (problems, rows).
 
-    Columns must be exactly check_name and failed_rows (passed may follow);
-    names non-empty and unique; counts non-negative integers; at least one row.
+    A result is usable when its columns are exactly check_name and
+    failed_rows (a passed column may follow), names are non-empty and unique,
+    counts are non-negative integers, and there is at least one row. A check
+    result holds one row per check, so it is read on the driver.
     """
-    spark = result.sparkSession
     cols = [c for c in result.columns if c != "passed"]
     if cols != ["check_name", "failed_rows"]:
-        return spark.createDataFrame([("columns",)], "problem string")
-    integral = dict(result.dtypes)["failed_rows"] in ("bigint", "int", "smallint", "tinyint")
-    if not integral:
-        return spark.createDataFrame([("failed_rows_type",)], "problem string")
-    stats = result.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("check_name").alias("names"),
-        _count(F.col("check_name").isNull() | (F.col("check_name") == "")).alias("empty_names"),
-        _count(F.col("failed_rows").isNull() | (F.col("failed_rows") < 0)).alias("bad_counts"),
-    )
-    problems = [
-        ("no_rows", F.col("n") == 0),
-        ("repeated_name", F.col("names") != F.col("n")),
-        ("empty_name", F.col("empty_names") > 0),
-        ("bad_count", F.col("bad_counts") > 0),
-    ]
-    return reduce(
-        DataFrame.unionByName,
-        [stats.where(cond).select(F.lit(name).alias("problem")) for name, cond in problems],
-    )
+        return ["columns"], []
+    if dict(result.dtypes)["failed_rows"] not in ("bigint", "int", "smallint", "tinyint"):
+        return ["failed_rows_type"], []
+    rows = [(r["check_name"], r["failed_rows"]) for r in result.select("check_name", "failed_rows").collect()]
+    problems = []
+    names = [n for n, _ in rows]
+    if not rows:
+        problems.append("no_rows")
+    if len(set(names)) != len(names):
+        problems.append("repeated_name")
+    if any(n is None or n == "" for n in names):
+        problems.append("empty_name")
+    if any(c is None or c < 0 for _, c in rows):
+        problems.append("bad_count")
+    return problems, rows
 
 
 def quality_gate(suites: dict[str, DataFrame]) -> DataFrame:
     """All checks of the named suites with one verdict on every row.
 
     ``gate_passed`` is true only when every suite result is valid and every
-    check counts zero failing rows.
+    check counts zero failing rows. Suites hold a handful of rows each, so
+    they are evaluated once and the verdict is computed on the driver.
     """
-    parts = []
-    invalid = []
+    spark = next(iter(suites.values())).sparkSession
+    rows, valid = [], True
     for suite, result in suites.items():
-        parts.append(
-            result.select(
-                F.lit(suite).alias("suite"),
-                F.col("check_name").cast("string"),
-                F.col("failed_rows").cast("bigint"),
-            )
-        )
-        invalid.append(suite_problems(result))
-    checks = reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failed_rows") == 0)
-    any_invalid = reduce(DataFrame.unionByName, invalid).agg(
-        (F.count(F.lit(1)) > 0).alias("any_invalid")
+        problems, checks = suite_problems(result)
+        valid = valid and not problems
+        rows += [(suite, name, count) for name, count in checks]
+    gate = valid and bool(rows) and all(count == 0 for _, _, count in rows)
+    data = [(suite, name, count, count == 0, gate) for suite, name, count in sorted(rows, key=lambda r: (r[0], r[1] or ""))]
+    return spark.createDataFrame(
+        data, "suite string, check_name string, failed_rows bigint, passed boolean, gate_passed boolean"
     )
-    verdict = checks.agg(F.coalesce(F.bool_and("passed"), F.lit(False)).alias("all_passed")).crossJoin(
-        any_invalid
-    ).select((F.col("all_passed") & ~F.col("any_invalid")).alias("gate_passed"))
-    # Both sides of this join are single-row aggregates.
-    return checks.crossJoin(F.broadcast(verdict)).orderBy("suite", "check_name")
 
 
 def _in_ranges(spec: SeriesSpec) -> Column:

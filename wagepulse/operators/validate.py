@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepulse.functions.numeric import is_finite
@@ -40,7 +40,7 @@ def run_metadata(landing: Landing, spec: SeriesSpec) -> DataFrame:
     envelope, whose table ID is the series' and whose period keys are unique.
     Output: run_id, meta_snapshot_id (null when invalid or missing is absent).
     """
-    meta_env = envelopes(landing.snapshots).where(
+    meta_env = landing.envelopes.where(
         F.col("readable") & (F.col("resource") == PERIOD_METADATA)
     )
     repeated_keys = (
@@ -73,7 +73,7 @@ def observation_envelopes(landing: Landing, spec: SeriesSpec) -> DataFrame:
     ``envelope_ok``: readable, an observation envelope and the series' table ID.
     ``meta_snapshot_id``: the run's valid metadata envelope (status series only).
     """
-    env = envelopes(landing.snapshots).select(
+    env = landing.envelopes.select(
         "snapshot_id",
         "run_id",
         "table_id",
@@ -103,9 +103,15 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     """
     dims = [c for c, _ in spec.dimensions]
     raw_measures = [m.raw for m in spec.measures]
+    # The landed tables promise non-null envelope, position and region keys.
+    # Stating it here keeps later joins from adding their own null filters
+    # below the shared part of the plan, so both consumers of the evaluated
+    # rows (envelope choice and staging rows) reuse one scan and shuffle.
     rows = distinct_rows(
-        landing.rows(spec.row_table).select(
-            "snapshot_id", "position", "region_code", "periods", *dims, *raw_measures
+        landing.rows(spec.row_table)
+        .select("snapshot_id", "position", "region_code", "periods", *dims, *raw_measures)
+        .where(
+            F.col("snapshot_id").isNotNull() & F.col("position").isNotNull() & F.col("region_code").isNotNull()
         )
     )
 
@@ -129,14 +135,16 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     reaches_duplicate = F.col("dim_ok") & F.col("format_ok") & F.col("post_cutoff")
     rows = rows.withColumn("dup_key", F.when(reaches_duplicate, F.col("periods")))
 
-    # Positions per (envelope, region, period) among rows that reach the
-    # duplicate rule; aggregated map-side, so a hot group never lands whole in one task.
-    spans = (
-        rows.where(F.col("dup_key").isNotNull())
-        .groupBy("snapshot_id", "region_code", "dup_key")
-        .agg(F.min("position").alias("first_position"), F.max("position").alias("last_position"))
+    # First and last position per (envelope, region, period) among rows that
+    # reach the duplicate rule. Copies were collapsed map-side by the
+    # distinct above; one envelope holds one retrieval of one region, so a
+    # window partition is bounded by the periods a source publishes.
+    span = Window.partitionBy("snapshot_id", "region_code", "dup_key")
+    rows = rows.select(
+        "*",
+        F.when(F.col("dup_key").isNotNull(), F.min("position").over(span)).alias("first_position"),
+        F.when(F.col("dup_key").isNotNull(), F.max("position").over(span)).alias("last_position"),
     )
-    rows = rows.join(spans, ["snapshot_id", "region_code", "dup_key"], "left")
     duplicate = F.coalesce(F.col("first_position") < F.col("position"), F.lit(False))
     repeated = F.coalesce(F.col("first_position") < F.col("last_position"), F.lit(False))
 

@@ -19,7 +19,43 @@ from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import evaluate_rows, rejected_rows
 from wagepulse.sources.envelopes import envelope_audit, read_snapshot
 from wagepulse.sources.landing import Landing
-from wagepulse.spec import CPI, SERIES, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
+from wagepulse.spec import CPI, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
+
+def _shared(method):
+    """Plan an output once per build and keep it cached when the build caches.
+
+    Marts feed several dashboard tables, checks and reports; sharing one plan
+    and one materialisation keeps those plans small.
+    """
+    name = method.__name__
+
+    def wrapper(self):
+        if name not in self._outputs:
+            df = method(self)
+            if self.cache_staging:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._outputs[name] = df
+        return self._outputs[name]
+
+    wrapper.__name__ = name
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
+class _LazySeries(dict):
+    """A dict of per-series DataFrames that plans each entry only when asked for."""
+
+    def __init__(self, make):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = value = self._make(name)
+        return value
+
+    def get(self, name, default=None):
+        return self[name] if name in SERIES_BY_NAME else default
+
 
 # Report selection used by the dashboard's default view.
 DEFAULT_YEARS = (2022, 2023)
@@ -39,18 +75,20 @@ class StatsBuild:
         self.spark = spark
         self.landing = Landing(spark, landing_folder)
         self._staging = dict(staging or {})
+        self._outputs: dict[str, DataFrame] = {}
         self.cache_staging = cache_staging
 
     def with_staging(self, staging: dict[str, DataFrame]) -> "StatsBuild":
         """A build whose marts read the given staging tables (by series name)."""
-        other = StatsBuild(self.spark, self.landing.folder, staging)
+        other = StatsBuild(self.spark, self.landing.folder, staging, self.cache_staging)
         other.landing = self.landing
         return other
 
     # -- validation and staging -------------------------------------------------
     @cached_property
-    def evaluated(self) -> dict[str, DataFrame]:
-        return {s.name: evaluate_rows(self.landing, s) for s in SERIES}
+    def evaluated(self) -> "_LazySeries":
+        """Evaluated rows per series name, planned on first use."""
+        return _LazySeries(lambda name: evaluate_rows(self.landing, SERIES_BY_NAME[name]))
 
     def staging(self, spec: SeriesSpec) -> DataFrame:
         if spec.name not in self._staging:
@@ -64,7 +102,7 @@ class StatsBuild:
 
     def release(self) -> None:
         """Drop cached staging tables of this build."""
-        for df in self._staging.values():
+        for df in [*self._staging.values(), *self._outputs.values()]:
             df.unpersist()
 
     @property
@@ -97,21 +135,27 @@ class StatsBuild:
         return envelope_audit(self.landing)
 
     # -- marts -------------------------------------------------------------------
+    @_shared
     def dim_month(self) -> DataFrame:
         return marts.dim_month(self.unemployment, self.vacancies, self.wages, self.cpi)
 
+    @_shared
     def fct_wages_prices(self) -> DataFrame:
         return marts.fct_wages_prices(self.wages, self.cpi)
 
+    @_shared
     def fct_labour_market_periodic(self) -> DataFrame:
         return marts.fct_labour_market_periodic(self.unemployment, self.wages, self.cpi, self.fct_wages_prices())
 
+    @_shared
     def fct_vacancies(self) -> DataFrame:
         return marts.fct_vacancies(self.vacancies, self.unemployment)
 
+    @_shared
     def dashboard_kpis(self) -> DataFrame:
         return marts.dashboard_kpis(self.fct_labour_market_periodic(), self.fct_vacancies(), self.fct_wages_prices())
 
+    @_shared
     def dashboard_monthly_trends(self) -> DataFrame:
         return marts.dashboard_monthly_trends(
             self.dim_month(),
@@ -122,6 +166,7 @@ class StatsBuild:
             self.fct_labour_market_periodic(),
         )
 
+    @_shared
     def dashboard_quarterly_tightness(self) -> DataFrame:
         return marts.dashboard_quarterly_tightness(self.fct_vacancies())
 
@@ -138,6 +183,7 @@ class StatsBuild:
     def cpi_annual_summary(self) -> DataFrame:
         return summaries.cpi_annual_summary(self.cpi)
 
+    @_shared
     def agg_wages_prices_annual(self) -> DataFrame:
         return summaries.agg_wages_prices_annual(self.fct_wages_prices())
 
@@ -272,6 +318,7 @@ class StatsBuild:
     def headline_labels(self) -> DataFrame:
         return report.headline_labels(self.dashboard_kpis())
 
+    @_shared
     def real_wage_direction(self) -> DataFrame:
         return report.real_wage_direction(self.dashboard_monthly_trends())
 

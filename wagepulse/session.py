@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split small landed files by row group so scans use every core.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # JSON pages may repeat a key; the last value wins, as in common JSON readers.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

@@ -66,6 +66,15 @@ class Landing:
     def snapshots(self) -> DataFrame:
         return self.table("snapshots")
 
+    @property
+    def envelopes(self) -> DataFrame:
+        """Envelopes with parsed instants and readability, planned once per landing."""
+        if "__envelopes" not in self._cache:
+            from wagepulse.sources.envelopes import envelopes
+
+            self._cache["__envelopes"] = envelopes(self.snapshots)
+        return self._cache["__envelopes"]
+
     @property
     def period_status(self) -> DataFrame:
         return self.table("period_status")
