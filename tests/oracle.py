@@ -56,6 +56,35 @@ def canon_rows(rows) -> Counter:
     return Counter(tuple(_canon(v) for v in row) for row in rows)
 
 
+def _sort_key(row):
+    out = []
+    for v in row:
+        c = _canon(v)
+        if isinstance(c, float):
+            c = round(c, 3)
+        out.append((c is None, str(type(c)), c if c is not None else 0))
+    return out
+
+
+def _close(x, y) -> bool:
+    if hasattr(x, "item"):
+        x = x.item()
+    if hasattr(y, "item"):
+        y = y.item()
+    if isinstance(x, float) and isinstance(y, float):
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return _canon(x) == _canon(y)
+
+
+def _close_after_sort(a_rows, b_rows) -> bool:
+    """Rows equal pairwise after sorting, floats within a small tolerance (summation order)."""
+    a = sorted(a_rows, key=_sort_key)
+    b = sorted(b_rows, key=_sort_key)
+    return all(all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(a, b))
+
+
 def compare(df, con, sql: str, ordered: bool = False) -> tuple[bool, str]:
     """True when the DataFrame and the SQL give the same rows (as a multiset unless ordered)."""
     spark_rows = [tuple(r) for r in df.collect()]
@@ -74,6 +103,8 @@ def compare(df, con, sql: str, ordered: bool = False) -> tuple[bool, str]:
     a, b = canon_rows(spark_rows), canon_rows(duck_rows)
     if a == b:
         return True, f"{sum(a.values())} rows"
+    if len(spark_rows) == len(duck_rows) and _close_after_sort(spark_rows, duck_rows):
+        return True, f"{len(spark_rows)} rows (within float tolerance)"
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return False, (

@@ -18,6 +18,7 @@ from wagepulse.plans import refresh
 from wagepulse.plans.build import StatsBuild
 from wagepulse.session import configure, work_dir
 from wagepulse.sources import csv, odata
+from wagepulse.sources.landing import LANDING_SCHEMAS
 from wagepulse.sources.warehouse import Warehouse
 from wagepulse.streaming import current_snapshots, track_current_snapshots
 
@@ -35,9 +36,41 @@ LEFT JOIN fct_vacancies v
 """
 
 
+# Builds shared by the jobs of one session, keyed by landing folder and the
+# size and modification time of its landed files: the staging tables are
+# validated and written once, and every mart, check and report reads them.
+_SHARED_BUILDS: dict[tuple, StatsBuild] = {}
+SHARE_BUILDS = True
+
+
+def _fingerprint(folder: str) -> tuple | None:
+    """Sizes and modification times of the landed files; None when not a local folder."""
+    if not os.path.isdir(folder):
+        return None
+    parts = []
+    for name in sorted(LANDING_SCHEMAS):
+        path = os.path.join(folder, f"{name}.parquet")
+        if not os.path.exists(path):
+            return None
+        stat = os.stat(path)
+        parts.append((name, stat.st_size, stat.st_mtime_ns))
+    return tuple(parts)
+
+
 def _build(spark: SparkSession, folder: str) -> StatsBuild:
     configure(spark)
-    return StatsBuild(spark, folder)
+    fingerprint = _fingerprint(folder) if SHARE_BUILDS else None
+    if fingerprint is None:
+        return StatsBuild(spark, folder)
+    key = (spark.sparkContext.applicationId, os.path.abspath(folder), fingerprint)
+    if key not in _SHARED_BUILDS:
+        _SHARED_BUILDS[key] = StatsBuild(spark, folder)
+    return _SHARED_BUILDS[key]
+
+
+def forget_builds() -> None:
+    """Drop shared builds, so the next job validates the landings again."""
+    _SHARED_BUILDS.clear()
 
 
 def _folder_key(folder: str) -> str:

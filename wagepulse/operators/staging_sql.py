@@ -16,7 +16,7 @@ _INSTANT_RE = ISO_INSTANT_PATTERN.replace(r"\A", "").replace(r"\z", "")
 
 # Envelopes with parsed instants and readability.
 ENVELOPES_SQL = f"""
-env AS (
+env AS MATERIALIZED (
   SELECT snapshot_id, run_id, source, table_id, resource, row_count, landed_at,
          CASE WHEN regexp_full_match(retrieved_at_utc, '{_INSTANT_RE}')
               THEN try_cast(retrieved_at_utc AS TIMESTAMPTZ) END AS retrieved_at
@@ -85,7 +85,7 @@ def evaluated_cte(spec: SeriesSpec) -> str:
   LEFT JOIN ps_distinct ps
     ON b.basic_rule IS NULL AND b.post_cutoff AND ps.snapshot_id = b.meta_snapshot_id AND ps.period_key = b.periods
 ),
-{n}_ev AS (
+{n}_ev AS MATERIALIZED (
   SELECT *,
     CASE WHEN NOT envelope_ok OR meta_snapshot_id IS NULL THEN 'envelope'
          WHEN basic_rule IS NOT NULL THEN basic_rule
@@ -97,12 +97,12 @@ def evaluated_cte(spec: SeriesSpec) -> str:
 )"""
     else:
         status_part = f"""
-{n}_ev AS (SELECT *, CAST(NULL AS VARCHAR) AS source_status, basic_rule AS rule FROM {n}_b)"""
+{n}_ev AS MATERIALIZED (SELECT *, CAST(NULL AS VARCHAR) AS source_status, basic_rule AS rule FROM {n}_b)"""
     return f"""{meta}
-{n}_rows AS (SELECT DISTINCT ON (snapshot_id, position) * FROM {spec.row_table}),
+{n}_distinct AS (SELECT DISTINCT ON (snapshot_id, position) * FROM {spec.row_table}),
 {n}_r1 AS (
   SELECT *, ({dims}) AS dim_ok, (periods IS NULL OR periods = '') AS pmiss, {fmt_ok} AS fmt_ok
-  FROM {n}_rows
+  FROM {n}_distinct
 ),
 {n}_r2 AS (
   SELECT *, CASE WHEN fmt_ok THEN {date} END AS date FROM {n}_r1
@@ -117,7 +117,7 @@ def evaluated_cte(spec: SeriesSpec) -> str:
   SELECT snapshot_id, region_code, dup_key, min(position) AS first_position, max(position) AS last_position
   FROM {n}_r4 WHERE dup_key IS NOT NULL GROUP BY ALL
 ),
-{n}_b AS (
+{n}_b AS MATERIALIZED (
   SELECT r.*, e.table_id, e.retrieved_at, {meta_col} AS meta_snapshot_id,
     coalesce(e.readable AND e.resource = 'TypedDataSet' AND e.table_id = '{spec.table_id}', false) AS envelope_ok,
     coalesce(s.first_position < r.position, false) AS duplicate,
@@ -158,7 +158,7 @@ def staging_cte(spec: SeriesSpec) -> str:
   SELECT region_code, snapshot_id FROM {n}_cand
   QUALIFY row_number() OVER (PARTITION BY region_code ORDER BY retrieved_at DESC, snapshot_id DESC) = 1
 ),
-{spec.staging_table} AS (
+{spec.staging_table} AS MATERIALIZED (
   SELECT ev.region_code, ev.date AS {spec.date_column}, ev.periods AS source_period, {measures}{status},
          ev.table_id AS source_table_id, (ev.retrieved_at AT TIME ZONE 'UTC') AS retrieved_at_utc
   FROM {n}_ev ev JOIN {n}_chosen c USING (region_code, snapshot_id)

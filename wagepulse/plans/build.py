@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagepulse.operators import audit, datatests, marts, quality, report, summaries
@@ -18,23 +19,17 @@ from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import evaluate_rows, rejected_rows
 from wagepulse.sources.envelopes import envelope_audit, read_snapshot
+from wagepulse.session import work_dir
 from wagepulse.sources.landing import Landing
 from wagepulse.spec import CPI, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
 
 def _shared(method):
-    """Plan an output once per build and keep it cached when the build caches.
-
-    Marts feed several dashboard tables, checks and reports; sharing one plan
-    and one materialisation keeps those plans small.
-    """
+    """Plan an output once per build; marts feed several tables, checks and reports."""
     name = method.__name__
 
     def wrapper(self):
         if name not in self._outputs:
-            df = method(self)
-            if self.cache_staging:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._outputs[name] = df
+            self._outputs[name] = method(self)
         return self._outputs[name]
 
     wrapper.__name__ = name
@@ -70,17 +65,18 @@ class StatsBuild:
         spark: SparkSession,
         landing_folder: str,
         staging: dict[str, DataFrame] | None = None,
-        cache_staging: bool = True,
+        materialize: bool = True,
     ):
         self.spark = spark
         self.landing = Landing(spark, landing_folder)
         self._staging = dict(staging or {})
         self._outputs: dict[str, DataFrame] = {}
-        self.cache_staging = cache_staging
+        self.materialize = materialize
+        self._run = uuid.uuid4().hex
 
     def with_staging(self, staging: dict[str, DataFrame]) -> "StatsBuild":
         """A build whose marts read the given staging tables (by series name)."""
-        other = StatsBuild(self.spark, self.landing.folder, staging, self.cache_staging)
+        other = StatsBuild(self.spark, self.landing.folder, staging, self.materialize)
         other.landing = self.landing
         return other
 
@@ -93,18 +89,17 @@ class StatsBuild:
     def staging(self, spec: SeriesSpec) -> DataFrame:
         if spec.name not in self._staging:
             staged = staging_from_evaluated(spec, self.evaluated[spec.name])
-            # Staging feeds most outputs, often several times in one plan;
-            # keep it once per build (a few rows per region and period).
-            if self.cache_staging:
-                staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+            if self.materialize:
+                # Staging feeds most outputs, often several times in one plan.
+                # Writing it once to the shared checkpoint folder validates the
+                # landings once per build and cuts the lineage back to them, so
+                # a lost executor never re-runs the validation.
+                path = work_dir(self.spark, f"staging/build={self._run}/{spec.staging_table}")
+                staged.write.mode("overwrite").parquet(path)
+                staged = self.spark.read.schema(staged.schema).parquet(path)
             self._staging[spec.name] = staged
         return self._staging[spec.name]
 
-    def release(self) -> None:
-        """Drop cached staging tables of this build."""
-        for df in [*self._staging.values(), *self._outputs.values()]:
-            df.unpersist()
-
     @property
     def unemployment(self) -> DataFrame:
         return self.staging(UNEMPLOYMENT)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from wagepulse.operators.checks_sql import CHECKS_SQL
 from wagepulse.operators.marts_sql import MARTS_SQL
+from wagepulse.operators.report_sql import REPORT_SQL
 from wagepulse.operators.staging_sql import NORMALIZE_SQL, rejected_rows_sql
 
 REFERENCE_SQL: dict[str, str] = {
@@ -11,4 +12,5 @@ REFERENCE_SQL: dict[str, str] = {
     "rejected_rows": rejected_rows_sql(),
     **MARTS_SQL,
     **CHECKS_SQL,
+    **REPORT_SQL,
 }
