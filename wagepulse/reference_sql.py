@@ -6,6 +6,7 @@ from wagepulse.operators.checks_sql import CHECKS_SQL
 from wagepulse.operators.marts_sql import MARTS_SQL
 from wagepulse.operators.report_sql import REPORT_SQL
 from wagepulse.operators.staging_sql import NORMALIZE_SQL, rejected_rows_sql
+from wagepulse.sources.odata_sql import ODATA_SQL
 
 REFERENCE_SQL: dict[str, str] = {
     **NORMALIZE_SQL,
@@ -13,4 +14,5 @@ REFERENCE_SQL: dict[str, str] = {
     **MARTS_SQL,
     **CHECKS_SQL,
     **REPORT_SQL,
+    **ODATA_SQL,
 }

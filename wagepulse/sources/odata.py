@@ -47,11 +47,10 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     variants, null unless ``value`` is a list), page_rule (first failing rule
     other than missing_page, or null) and has_link.
     """
-    distinct = pages.groupBy("fetch_id", "page_no").agg(
-        F.first("table_id").alias("table_id"),
-        F.min("landed_at").alias("landed_at"),
-        F.first("body").alias("body"),
-    )
+    # A page landed twice keeps its first landing; only the small keys are
+    # aggregated, and the bodies pass through a semi-join untouched.
+    first_landing = pages.groupBy("fetch_id", "page_no").agg(F.min("page_id").alias("page_id"))
+    distinct = pages.join(first_landing, ["fetch_id", "page_no", "page_id"], "left_semi")
     doc = F.try_parse_json(F.col("body"))
     parsed = distinct.select("fetch_id", "table_id", "page_no", "landed_at", doc.alias("doc"))
     value = F.try_variant_get(F.col("doc"), "$.value", "variant")
@@ -106,9 +105,8 @@ def page_verdicts(parsed: DataFrame) -> DataFrame:
     return pages.withColumn("rule", F.coalesce(F.col("page_rule"), F.when(missing, F.lit("missing_page"))))
 
 
-def ingest_odata_pages(pages: DataFrame) -> DataFrame:
-    """One row per retrieval: pages, row count, acceptance and first failing rule."""
-    verdicts = page_verdicts(parsed_pages(pages))
+def fetch_verdicts(verdicts: DataFrame) -> DataFrame:
+    """One row per retrieval from its page verdicts."""
     per_fetch = verdicts.groupBy("fetch_id").agg(
         F.first("table_id").alias("table_id"),
         F.count(F.lit(1)).cast("int").alias("pages"),
@@ -127,6 +125,11 @@ def ingest_odata_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def ingest_odata_pages(pages: DataFrame) -> DataFrame:
+    """One row per retrieval: pages, row count, acceptance and first failing rule."""
+    return fetch_verdicts(page_verdicts(parsed_pages(pages)))
+
+
 def accepted_items(pages: DataFrame) -> DataFrame:
     """Row objects of accepted retrievals: fetch_id, table_id, item (0-based over the fetch), row.
 
@@ -134,7 +137,7 @@ def accepted_items(pages: DataFrame) -> DataFrame:
     running sum over the (small) page summaries of each fetch.
     """
     verdicts = page_verdicts(parsed_pages(pages))
-    fetches = ingest_odata_pages(pages).where("accepted").select("fetch_id")
+    fetches = fetch_verdicts(verdicts).where("accepted").select("fetch_id")
     good = verdicts.join(fetches, "fetch_id", "left_semi")
     offsets = good.select("fetch_id", "page_no", F.size("items").alias("n")).withColumn(
         "offset",
