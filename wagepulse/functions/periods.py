@@ -24,15 +24,18 @@ def period_is_valid(code: Column, frequency: str) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def decode_period(code: Column, frequency: str) -> Column:
-    """Date of a valid code (first day of month, or last day of quarter), else null."""
+def period_date(code: Column, frequency: str) -> Column:
+    """Date of a code already known to be valid; use under a validity guard."""
     year = F.substring(code, 1, 4).cast("int")
     number = F.substring(code, 7, 2).cast("int")
     if frequency == "monthly":
-        date = F.make_date(year, number, F.lit(1))
-    else:
-        date = F.last_day(F.make_date(year, number * 3, F.lit(1)))
-    return F.when(period_is_valid(code, frequency), date)
+        return F.make_date(year, number, F.lit(1))
+    return F.last_day(F.make_date(year, number * 3, F.lit(1)))
+
+
+def decode_period(code: Column, frequency: str) -> Column:
+    """Date of a valid code (first day of month, or last day of quarter), else null."""
+    return F.when(period_is_valid(code, frequency), period_date(code, frequency))
 
 
 def cutoff_date(cutoff: str, frequency: str) -> str:

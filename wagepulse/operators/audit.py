@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wagepulse.functions.formulas import year_over_year_change as yoy
 from wagepulse.functions.numeric import round_half_away
 from wagepulse.functions.periods import month_ordinal, quarter_ordinal
-from wagepulse.sources.envelopes import PERIOD_METADATA, distinct_rows, envelopes
+from wagepulse.sources.envelopes import PERIOD_METADATA
 from wagepulse.sources.landing import ROW_TABLES, Landing
 from wagepulse.spec import (
     CPI,
@@ -76,13 +76,12 @@ def provisional_revisions(evaluated: dict[str, DataFrame]) -> DataFrame:
 
 def period_status_history(landing: Landing) -> DataFrame:
     """When each period was first provisional, first final, and whether it reverted."""
-    meta = envelopes(landing.snapshots).where(
+    meta = landing.envelopes.where(
         F.col("readable")
         & (F.col("resource") == PERIOD_METADATA)
         & F.col("table_id").isin(VACANCIES.table_id, WAGES.table_id, CPI.table_id)
     ).select("snapshot_id", "table_id", "retrieved_at")
-    rows = distinct_rows(landing.period_status.select("snapshot_id", "position", "period_key", "status"))
-    listed = rows.join(meta, "snapshot_id")
+    listed = landing.distinct_period_status.join(meta, "snapshot_id")
     provisional = F.col("status") == STATUS_PROVISIONAL
     final = F.col("status") == STATUS_FINAL
     per_key = listed.groupBy("table_id", "period_key").agg(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepulse.functions.numeric import is_finite
-from wagepulse.functions.periods import cutoff_date, decode_period, period_is_valid
+from wagepulse.functions.periods import cutoff_date, period_date, period_is_valid
 from wagepulse.sources.envelopes import OBSERVATIONS, PERIOD_METADATA, distinct_rows, envelopes
 from wagepulse.sources.landing import Landing
 from wagepulse.spec import SERIES, STATUS_FINAL, STATUS_PROVISIONAL, Measure, SeriesSpec
@@ -44,8 +44,7 @@ def run_metadata(landing: Landing, spec: SeriesSpec) -> DataFrame:
         F.col("readable") & (F.col("resource") == PERIOD_METADATA)
     )
     repeated_keys = (
-        distinct_rows(landing.period_status.select("snapshot_id", "position", "period_key"))
-        .groupBy("snapshot_id", "period_key")
+        landing.distinct_period_status.groupBy("snapshot_id", "period_key")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select("snapshot_id")
@@ -101,20 +100,7 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     ``rule`` (first failure of all rules), ``kept`` (passes and is not before
     the cutoff) and ``source_status`` (the raw metadata label).
     """
-    dims = [c for c, _ in spec.dimensions]
     raw_measures = [m.raw for m in spec.measures]
-    # The landed tables promise non-null envelope, position and region keys.
-    # Stating it here keeps later joins from adding their own null filters
-    # below the shared part of the plan, so both consumers of the evaluated
-    # rows (envelope choice and staging rows) reuse one scan and shuffle.
-    rows = distinct_rows(
-        landing.rows(spec.row_table)
-        .select("snapshot_id", "position", "region_code", "periods", *dims, *raw_measures)
-        .where(
-            F.col("snapshot_id").isNotNull() & F.col("position").isNotNull() & F.col("region_code").isNotNull()
-        )
-    )
-
     dim_ok = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.lit(code)) for c, code in spec.dimensions],
@@ -122,15 +108,32 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     )
     missing = F.col("periods").isNull() | (F.col("periods") == "")
     fmt_ok = period_is_valid(F.col("periods"), spec.frequency)
-    date = decode_period(F.col("periods"), spec.frequency)
     cutoff = F.lit(cutoff_date(spec.cutoff, spec.frequency)).cast("date")
 
-    rows = rows.select(
-        "*",
-        dim_ok.alias("dim_ok"),
-        missing.alias("period_missing"),
-        fmt_ok.alias("format_ok"),
-        date.alias("date"),
+    # Row-local rules are evaluated before copies are removed (copies give
+    # equal results), so the pinned dimension codes never enter a shuffle.
+    # The landed tables promise non-null envelope, position and region keys;
+    # stating it here keeps later joins from adding their own null filters
+    # below the shared part of the plan, so both consumers of the evaluated
+    # rows (envelope choice and staging rows) reuse one scan and shuffle.
+    flagged = (
+        landing.rows(spec.row_table)
+        .where(
+            F.col("snapshot_id").isNotNull() & F.col("position").isNotNull() & F.col("region_code").isNotNull()
+        )
+        .select(
+            "snapshot_id",
+            "position",
+            "region_code",
+            "periods",
+            *raw_measures,
+            dim_ok.alias("dim_ok"),
+            missing.alias("period_missing"),
+            fmt_ok.alias("format_ok"),
+        )
+    )
+    rows = distinct_rows(flagged).withColumn(
+        "date", F.when(F.col("format_ok"), period_date(F.col("periods"), spec.frequency))
     ).withColumn("post_cutoff", F.coalesce(F.col("date") >= cutoff, F.lit(False)))
     reaches_duplicate = F.col("dim_ok") & F.col("format_ok") & F.col("post_cutoff")
     rows = rows.withColumn("dup_key", F.when(reaches_duplicate, F.col("periods")))
@@ -179,8 +182,7 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     rows = rows.withColumn("basic_rule", basic_rule).withColumn("repeated", repeated)
 
     if spec.uses_status:
-        status = distinct_rows(landing.period_status.select("snapshot_id", "position", "period_key", "status"))
-        status = status.select(
+        status = landing.distinct_period_status.select(
             F.col("snapshot_id").alias("meta_snapshot_id"),
             F.col("period_key").alias("status_key"),
             F.col("status").alias("source_status"),
@@ -215,7 +217,6 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
         "position",
         "region_code",
         "periods",
-        *dims,
         *raw_measures,
         "table_id",
         "retrieved_at",

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,8 +47,7 @@ class _LazySeries(dict):
         self._make = make
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = value = self._make(name)
-        return value
+        return self.setdefault(name, self._make(name))
 
     def get(self, name, default=None):
         return self[name] if name in SERIES_BY_NAME else default
@@ -73,6 +74,7 @@ class StatsBuild:
         self._outputs: dict[str, DataFrame] = {}
         self.materialize = materialize
         self._run = uuid.uuid4().hex
+        self._lock = threading.Lock()
 
     def with_staging(self, staging: dict[str, DataFrame]) -> "StatsBuild":
         """A build whose marts read the given staging tables (by series name)."""
@@ -86,19 +88,41 @@ class StatsBuild:
         """Evaluated rows per series name, planned on first use."""
         return _LazySeries(lambda name: evaluate_rows(self.landing, SERIES_BY_NAME[name]))
 
+    def prepare(self, *specs: SeriesSpec) -> None:
+        """Materialise the staging tables of ``specs`` concurrently.
+
+        Each staging build is a chain of small stages; running the series'
+        jobs side by side keeps the cluster busy instead of waiting on each
+        chain in turn.
+        """
+        todo = [s for s in specs if s.name not in self._staging]
+        if self.materialize and len(todo) > 1:
+            # Plan the shared landing frames once before the threads use them.
+            self.landing.envelopes, self.landing.distinct_period_status
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                list(pool.map(self.staging, todo))
+        for spec in specs:
+            self.staging(spec)
+
     def staging(self, spec: SeriesSpec) -> DataFrame:
-        if spec.name not in self._staging:
-            staged = staging_from_evaluated(spec, self.evaluated[spec.name])
-            if self.materialize:
-                # Staging feeds most outputs, often several times in one plan.
-                # Writing it once to the shared checkpoint folder validates the
-                # landings once per build and cuts the lineage back to them, so
-                # a lost executor never re-runs the validation.
-                path = work_dir(self.spark, f"staging/build={self._run}/{spec.staging_table}")
-                staged.write.mode("overwrite").parquet(path)
-                staged = self.spark.read.schema(staged.schema).parquet(path)
-            self._staging[spec.name] = staged
-        return self._staging[spec.name]
+        with self._lock:
+            if spec.name in self._staging:
+                return self._staging[spec.name]
+        staged = self._build_staging(spec)
+        with self._lock:
+            return self._staging.setdefault(spec.name, staged)
+
+    def _build_staging(self, spec: SeriesSpec) -> DataFrame:
+        staged = staging_from_evaluated(spec, self.evaluated[spec.name])
+        if self.materialize:
+            # Staging feeds most outputs, often several times in one plan.
+            # Writing it once to the shared checkpoint folder validates the
+            # landings once per build and cuts the lineage back to them, so
+            # a lost executor never re-runs the validation.
+            path = work_dir(self.spark, f"staging/build={self._run}/{spec.staging_table}")
+            staged.write.mode("overwrite").parquet(path)
+            staged = self.spark.read.schema(staged.schema).parquet(path)
+        return staged
 
     @property
     def unemployment(self) -> DataFrame:
@@ -132,26 +156,32 @@ class StatsBuild:
     # -- marts -------------------------------------------------------------------
     @_shared
     def dim_month(self) -> DataFrame:
+        self.prepare(UNEMPLOYMENT, VACANCIES, WAGES, CPI)
         return marts.dim_month(self.unemployment, self.vacancies, self.wages, self.cpi)
 
     @_shared
     def fct_wages_prices(self) -> DataFrame:
+        self.prepare(WAGES, CPI)
         return marts.fct_wages_prices(self.wages, self.cpi)
 
     @_shared
     def fct_labour_market_periodic(self) -> DataFrame:
+        self.prepare(UNEMPLOYMENT, WAGES, CPI)
         return marts.fct_labour_market_periodic(self.unemployment, self.wages, self.cpi, self.fct_wages_prices())
 
     @_shared
     def fct_vacancies(self) -> DataFrame:
+        self.prepare(VACANCIES, UNEMPLOYMENT)
         return marts.fct_vacancies(self.vacancies, self.unemployment)
 
     @_shared
     def dashboard_kpis(self) -> DataFrame:
+        self.prepare(UNEMPLOYMENT, VACANCIES, WAGES, CPI)
         return marts.dashboard_kpis(self.fct_labour_market_periodic(), self.fct_vacancies(), self.fct_wages_prices())
 
     @_shared
     def dashboard_monthly_trends(self) -> DataFrame:
+        self.prepare(UNEMPLOYMENT, VACANCIES, WAGES, CPI)
         return marts.dashboard_monthly_trends(
             self.dim_month(),
             self.unemployment,
@@ -205,6 +235,7 @@ class StatsBuild:
         return quality.cpi_quality(self.cpi)
 
     def quality_suites(self) -> dict[str, DataFrame]:
+        self.prepare(*SERIES)
         return {
             "unemployment": self.unemployment_quality(),
             "vacancies": self.vacancy_quality(),
@@ -216,6 +247,7 @@ class StatsBuild:
         return quality.quality_gate(self.quality_suites())
 
     def constraint_violations(self) -> DataFrame:
+        self.prepare(*SERIES)
         return quality.constraint_violations(self.all_staging)
 
     # -- data tests --------------------------------------------------------------
@@ -348,6 +380,7 @@ class StatsBuild:
         return audit.period_status_history(self.landing)
 
     def series_freshness(self) -> DataFrame:
+        self.prepare(*SERIES)
         return audit.series_freshness(self.all_staging)
 
     def regional_tightness_ranking(self) -> DataFrame:
@@ -360,7 +393,9 @@ class StatsBuild:
         return audit.duplicate_landings(self.landing)
 
     def year_over_year_change(self) -> DataFrame:
+        self.prepare(WAGES, CPI)
         return audit.year_over_year_change(self.wages, self.cpi)
 
     def series_length_check(self) -> DataFrame:
+        self.prepare(WAGES, CPI)
         return audit.series_length_check(self.wages, self.cpi)

@@ -79,6 +79,15 @@ class Landing:
     def period_status(self) -> DataFrame:
         return self.table("period_status")
 
+    @property
+    def distinct_period_status(self) -> DataFrame:
+        """Period metadata rows with landing copies removed, planned once per landing."""
+        if "__period_status" not in self._cache:
+            self._cache["__period_status"] = (
+                self.period_status.select("snapshot_id", "position", "period_key", "status").distinct()
+            )
+        return self._cache["__period_status"]
+
     @property
     def odata_pages(self) -> DataFrame:
         return self.table("odata_pages")
