@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from wagepulse.sources.envelopes import OBSERVATIONS, envelopes
 from wagepulse.sources.landing import LANDING_SCHEMAS, read_table
@@ -25,19 +26,27 @@ SERIES_SCHEMA = (
 )
 
 
-def _series_of(batch: DataFrame, spark: SparkSession, landing_folder: str) -> DataFrame:
-    """(table_id, region_code, snapshot) pairs carried by a batch of envelopes."""
+def _series_of(batch: DataFrame, spark: SparkSession, landing_folder: str) -> DataFrame | None:
+    """(table_id, region_code, snapshot) pairs carried by a batch of envelopes; None when empty."""
     env = envelopes(batch).where(
         F.col("readable")
         & (F.col("resource") == OBSERVATIONS)
         & F.col("table_id").isin(*[s.table_id for s in SERIES])
     ).select("snapshot_id", "table_id", "retrieved_at", "landed_at")
+    # Two numbers per batch: the range of its snapshot IDs lets the Parquet
+    # reader skip row groups of envelopes outside the batch.
+    bounds = env.agg(F.min("snapshot_id").alias("lo"), F.max("snapshot_id").alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return None
     parts = []
     for spec in SERIES:
-        rows = read_table(spark, landing_folder, spec.row_table).select("snapshot_id", "region_code")
+        rows = (
+            read_table(spark, landing_folder, spec.row_table)
+            .where(F.col("snapshot_id").between(bounds["lo"], bounds["hi"]))
+            .select("snapshot_id", "region_code")
+        )
         mine = env.where(F.col("table_id") == spec.table_id)
-        # The batch is small; its snapshot IDs prune the row scan through the join.
-        parts.append(rows.join(F.broadcast(mine), "snapshot_id").distinct())
+        parts.append(rows.join(mine, "snapshot_id").distinct())
     return reduce(DataFrame.unionByName, parts).select(
         "table_id", "region_code", "snapshot_id", "retrieved_at", "landed_at"
     )
@@ -59,7 +68,8 @@ def track_current_snapshots(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         pairs = _series_of(batch, spark, landing_folder)
-        pairs.write.mode("overwrite").parquet(os.path.join(series_dir, f"batch={batch_id}"))
+        if pairs is not None:
+            pairs.write.mode("overwrite").parquet(os.path.join(series_dir, f"batch={batch_id}"))
 
     # Envelope files land in the landing folder as snapshots*.parquet.
     stream = (
@@ -81,7 +91,11 @@ def track_current_snapshots(
 
 def current_snapshots(spark: SparkSession, state_folder: str) -> DataFrame:
     """Per (table_id, region_code): current envelope, its instant, envelope count, last landing."""
-    pairs = spark.read.schema(SERIES_SCHEMA + ", batch int").parquet(os.path.join(state_folder, "series"))
+    try:
+        pairs = spark.read.schema(SERIES_SCHEMA + ", batch int").parquet(os.path.join(state_folder, "series"))
+    except AnalysisException:
+        # Nothing has landed yet.
+        pairs = spark.createDataFrame([], SERIES_SCHEMA + ", batch int")
     return pairs.groupBy("table_id", "region_code").agg(
         F.max_by(F.struct("snapshot_id", "retrieved_at"), F.struct("retrieved_at", "snapshot_id")).alias("cur"),
         F.count_distinct("snapshot_id").alias("envelopes"),
