@@ -8,11 +8,10 @@ published staging instead of re-validating the landings.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +19,12 @@ from wagepulse.operators import audit, datatests, marts, quality, report, summar
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import evaluate_rows, rejected_rows
-from wagepulse.sources.envelopes import envelope_audit, read_snapshot
 from wagepulse.session import work_dir
+from wagepulse.sources.envelopes import envelope_audit, read_snapshot
 from wagepulse.sources.landing import Landing
 from wagepulse.spec import CPI, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
 
+
 def _shared(method):
     """Plan an output once per build; marts feed several tables, checks and reports."""
     name = method.__name__
@@ -98,7 +98,7 @@ class StatsBuild:
         todo = [s for s in specs if s.name not in self._staging]
         if self.materialize and len(todo) > 1:
             # Plan the shared landing frames once before the threads use them.
-            self.landing.envelopes, self.landing.distinct_period_status
+            self.landing.plan_shared_frames()
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                 list(pool.map(self.staging, todo))
         for spec in specs:

@@ -19,6 +19,7 @@ from wagepulse.sources.csv import ExportReceipt, export_table, receipts_frame, w
 from wagepulse.sources.warehouse import Warehouse
 from wagepulse.spec import SERIES
 
+QUARANTINE_TABLE = "rejected_rows"
 RECEIPT_SCHEMA = "table_name string, region_code string, row_count bigint, first_period date, last_period date"
 
 
@@ -62,9 +63,13 @@ def refresh_staging(build: StatsBuild, warehouse: Warehouse) -> DataFrame:
     """Replace each staging table that passes its constraints; return the load receipts.
 
     A table that fails keeps its previous version and gives no receipt rows.
+    The quarantined rows are published alongside as ``rejected_rows``.
     """
     ok = loadable_tables(build)
     to_load = {s.staging_table: build.staging(s) for s in SERIES if ok[s.name]}
+    # The quarantine of failing rows, with their first failed rule, is
+    # published with every load.
+    to_load[QUARANTINE_TABLE] = build.rejected_rows()
     warehouse.publish(to_load)
     stored = {s.name: warehouse.read(s.staging_table) for s in SERIES if ok[s.name]}
     return load_receipts(stored)

@@ -14,8 +14,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split small landed files by row group so scans use every core.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
     # JSON pages may repeat a key; the last value wins, as in common JSON readers.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -37,6 +35,8 @@ def local_session(app_name: str = "wagepulse", cores: int | str = "*") -> SparkS
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.ui.showConsoleProgress", "false")
+        # Small local files: split them by row group so scans use every core.
+        .config("spark.sql.files.openCostInBytes", str(256 * 1024))
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -88,6 +88,11 @@ class Landing:
             )
         return self._cache["__period_status"]
 
+    def plan_shared_frames(self) -> None:
+        """Plan the frames several series share, so concurrent builds reuse one plan each."""
+        self.envelopes
+        self.distinct_period_status
+
     @property
     def odata_pages(self) -> DataFrame:
         return self.table("odata_pages")
