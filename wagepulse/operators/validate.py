@@ -12,6 +12,7 @@ rows, and ``rejected_rows`` quarantines the rest with their rule.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,13 +34,22 @@ def _measure_in_range(m: Measure) -> Column:
     return ok
 
 
-def run_metadata(landing: Landing, spec: SeriesSpec) -> DataFrame:
-    """Per run: the valid period-metadata envelope, if any.
+@dataclass(frozen=True)
+class PeriodMetadata:
+    """Valid period metadata of every run, shared by the series that carry a status.
 
-    A run's metadata is valid when it has exactly one readable ``Periods``
-    envelope, whose table ID is the series' and whose period keys are unique.
-    Output: run_id, meta_snapshot_id (null when invalid or missing is absent).
+    ``runs``: run_id, meta_snapshot_id, meta_table_id for each run with
+    exactly one readable ``Periods`` envelope whose period keys are unique.
+    ``statuses``: meta_snapshot_id, status_key, source_status, status_found
+    for the rows of those envelopes.
     """
+
+    runs: DataFrame
+    statuses: DataFrame
+
+
+def period_metadata(landing: Landing) -> PeriodMetadata:
+    """Plan the valid metadata envelopes of all runs and their status rows."""
     meta_env = landing.envelopes.where(
         F.col("readable") & (F.col("resource") == PERIOD_METADATA)
     )
@@ -51,26 +61,35 @@ def run_metadata(landing: Landing, spec: SeriesSpec) -> DataFrame:
         .distinct()
         .withColumn("has_repeated_key", F.lit(True))
     )
-    return (
+    runs = (
         meta_env.join(repeated_keys, "snapshot_id", "left")
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("n_meta"),
-            F.max("snapshot_id").alias("snapshot_id"),
-            F.bool_and(
-                (F.col("table_id") == spec.table_id) & F.col("has_repeated_key").isNull()
-            ).alias("meta_ok"),
+            F.max("snapshot_id").alias("meta_snapshot_id"),
+            F.max("table_id").alias("meta_table_id"),
+            F.bool_and(F.col("has_repeated_key").isNull()).alias("keys_unique"),
         )
-        .where((F.col("n_meta") == 1) & F.col("meta_ok"))
-        .select("run_id", F.col("snapshot_id").alias("meta_snapshot_id"))
+        .where((F.col("n_meta") == 1) & F.col("keys_unique"))
+        .select("run_id", "meta_snapshot_id", "meta_table_id")
     )
+    statuses = landing.distinct_period_status.join(
+        runs.select(F.col("meta_snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi"
+    ).select(
+        F.col("snapshot_id").alias("meta_snapshot_id"),
+        F.col("period_key").alias("status_key"),
+        F.col("status").alias("source_status"),
+        F.lit(True).alias("status_found"),
+    )
+    return PeriodMetadata(runs, statuses)
 
 
-def observation_envelopes(landing: Landing, spec: SeriesSpec) -> DataFrame:
+def observation_envelopes(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata | None = None) -> DataFrame:
     """Envelopes with the flags the envelope rule needs.
 
     ``envelope_ok``: readable, an observation envelope and the series' table ID.
-    ``meta_snapshot_id``: the run's valid metadata envelope (status series only).
+    ``meta_snapshot_id``: the run's valid metadata envelope of the series'
+    table (status series only); null when the run has none.
     """
     env = landing.envelopes.select(
         "snapshot_id",
@@ -84,13 +103,15 @@ def observation_envelopes(landing: Landing, spec: SeriesSpec) -> DataFrame:
         ).alias("envelope_ok"),
     )
     if spec.uses_status:
-        env = env.join(run_metadata(landing, spec), "run_id", "left")
+        metadata = metadata or period_metadata(landing)
+        runs = metadata.runs.where(F.col("meta_table_id") == spec.table_id).select("run_id", "meta_snapshot_id")
+        env = env.join(runs, "run_id", "left")
     else:
         env = env.withColumn("meta_snapshot_id", F.lit(None).cast("bigint"))
     return env
 
 
-def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
+def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata | None = None) -> DataFrame:
     """Every distinct row of the series' table with its first failing rule.
 
     Columns: the raw row, ``table_id``, ``retrieved_at`` and ``envelope_ok`` of
@@ -151,7 +172,9 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     duplicate = F.coalesce(F.col("first_position") < F.col("position"), F.lit(False))
     repeated = F.coalesce(F.col("first_position") < F.col("last_position"), F.lit(False))
 
-    env = observation_envelopes(landing, spec)
+    if spec.uses_status:
+        metadata = metadata or period_metadata(landing)
+    env = observation_envelopes(landing, spec, metadata)
     rows = rows.join(env, "snapshot_id", "left").withColumn(
         "envelope_ok", F.coalesce(F.col("envelope_ok"), F.lit(False))
     )
@@ -182,12 +205,7 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec) -> DataFrame:
     rows = rows.withColumn("basic_rule", basic_rule).withColumn("repeated", repeated)
 
     if spec.uses_status:
-        status = landing.distinct_period_status.select(
-            F.col("snapshot_id").alias("meta_snapshot_id"),
-            F.col("period_key").alias("status_key"),
-            F.col("status").alias("source_status"),
-            F.lit(True).alias("status_found"),
-        )
+        status = metadata.statuses
         # Only rows that reach the status rules look their period up.
         lookup_key = F.when(
             F.col("basic_rule").isNull() & F.col("post_cutoff") & F.col("meta_snapshot_id").isNotNull(),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wagepulse.operators import audit, datatests, marts, quality, report, summaries
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.normalize import staging_from_evaluated
-from wagepulse.operators.validate import evaluate_rows, rejected_rows
+from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, period_metadata, rejected_rows
 from wagepulse.session import work_dir
 from wagepulse.sources.envelopes import envelope_audit, read_snapshot
 from wagepulse.sources.landing import Landing
@@ -83,10 +83,29 @@ class StatsBuild:
         return other
 
     # -- validation and staging -------------------------------------------------
+    @cached_property
+    def metadata(self) -> PeriodMetadata:
+        """Valid period metadata of all runs, written once per build when materialising."""
+        metadata = period_metadata(self.landing)
+        if not self.materialize:
+            return metadata
+        tables = {}
+        for name, df in (("metadata_runs", metadata.runs), ("metadata_statuses", metadata.statuses)):
+            path = work_dir(self.spark, f"staging/build={self._run}/{name}")
+            df.write.mode("overwrite").parquet(path)
+            tables[name] = self.spark.read.schema(df.schema).parquet(path)
+        return PeriodMetadata(tables["metadata_runs"], tables["metadata_statuses"])
+
     @cached_property
     def evaluated(self) -> "_LazySeries":
         """Evaluated rows per series name, planned on first use."""
-        return _LazySeries(lambda name: evaluate_rows(self.landing, SERIES_BY_NAME[name]))
+        return _LazySeries(
+            lambda name: evaluate_rows(
+                self.landing,
+                SERIES_BY_NAME[name],
+                self.metadata if SERIES_BY_NAME[name].uses_status else None,
+            )
+        )
 
     def prepare(self, *specs: SeriesSpec) -> None:
         """Materialise the staging tables of ``specs`` concurrently.
@@ -97,8 +116,10 @@ class StatsBuild:
         """
         todo = [s for s in specs if s.name not in self._staging]
         if self.materialize and len(todo) > 1:
-            # Plan the shared landing frames once before the threads use them.
+            # Plan the shared frames once before the threads use them.
             self.landing.plan_shared_frames()
+            if any(s.uses_status for s in todo):
+                self.metadata
             with ThreadPoolExecutor(max_workers=len(todo)) as pool:
                 list(pool.map(self.staging, todo))
         for spec in specs:
