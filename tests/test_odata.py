@@ -64,3 +64,13 @@ def test_strict_field_kinds(spark):
     assert rows[(1, 1, "SeasonallyAdjusted_8")]["kind"] == "other"
     assert rows[(1, 1, "RegionS")]["text_value"] == "NT00"
     assert len(rows) == 2 * 4
+
+
+def test_write_envelopes_lands_accepted_fetches_only(spark, tmp_path):
+    out = str(tmp_path / "landed")
+    odata.write_envelopes(_pages(spark), out)
+    envelopes = spark.read.parquet(f"{out}/envelopes").collect()
+    assert [(r["snapshot_id"], r["row_count"], r["resource"]) for r in envelopes] == [(1, 2, "TypedDataSet")]
+    assert envelopes[0]["retrieved_at_utc"].endswith("Z") or envelopes[0]["retrieved_at_utc"].endswith("+00:00")
+    rows = sorted((r["snapshot_id"], r["position"], json.loads(r["row"])["ID"]) for r in spark.read.json(f"{out}/rows").collect())
+    assert rows == [(1, 0, 0), (1, 1, 1)]
