@@ -54,7 +54,9 @@ def provisional_revisions(evaluated: dict[str, DataFrame]) -> DataFrame:
     obs = reduce(DataFrame.unionByName, [revision_observations(s, evaluated[s.name]) for s in SERIES])
     order = F.struct("retrieved_at", "snapshot_id")
     grouped = obs.groupBy("table_id", "region_code", "source_period", "measure").agg(
-        F.count_distinct("snapshot_id").alias("retrievals"),
+        # Repeated periods are left out, so each envelope gives at most one
+        # value per (series, region, period, measure): a row count is exact.
+        F.count(F.lit(1)).alias("retrievals"),
         F.min_by(F.struct("retrieved_at", "value"), order).alias("first"),
         F.max_by(F.struct("retrieved_at", "value"), order).alias("latest"),
         (F.min("value") != F.max("value")).alias("revised"),
@@ -85,7 +87,9 @@ def period_status_history(landing: Landing) -> DataFrame:
     provisional = F.col("status") == STATUS_PROVISIONAL
     final = F.col("status") == STATUS_FINAL
     per_key = listed.groupBy("table_id", "period_key").agg(
-        F.count_distinct("snapshot_id").alias("retrievals"),
+        # Repeated periods are left out, so each envelope gives at most one
+        # value per (series, region, period, measure): a row count is exact.
+        F.count(F.lit(1)).alias("retrievals"),
         F.min(F.when(provisional, F.col("retrieved_at"))).alias("first_provisional_at"),
         F.min(F.when(final, F.col("retrieved_at"))).alias("first_final_at"),
         F.max(F.when(provisional, F.col("retrieved_at"))).alias("last_provisional_at"),
