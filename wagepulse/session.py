@@ -46,14 +46,18 @@ def local_session(app_name: str = "wagepulse", cores: int | str = "*") -> SparkS
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``; only when the session leaves it unset
-    (local runs and tests) is a fresh folder created and registered.
+    Read from ``spark.checkpoint.dir``. Only a local session that leaves it
+    unset (local runs and tests) gets a fresh temporary folder; a cluster
+    session without it is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        # Executors on other machines cannot see a folder on this one.
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="wagepulse-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
