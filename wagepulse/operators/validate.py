@@ -114,7 +114,8 @@ def observation_envelopes(landing: Landing, spec: SeriesSpec, metadata: PeriodMe
 def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata | None = None) -> DataFrame:
     """Every distinct row of the series' table with its first failing rule.
 
-    Columns: the raw row, ``table_id``, ``retrieved_at`` and ``envelope_ok`` of
+    Columns: the row's keys, period code and measures, ``table_id``,
+    ``retrieved_at`` and ``envelope_ok`` of
     its envelope, ``date`` (decoded period), ``post_cutoff``, ``repeated``
     (its period occurs more than once among rows that reach the duplicate
     rule), ``basic_rule`` (first failure ignoring period metadata and status),
@@ -153,11 +154,15 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata |
             fmt_ok.alias("format_ok"),
         )
     )
-    rows = distinct_rows(flagged).withColumn(
-        "date", F.when(F.col("format_ok"), period_date(F.col("periods"), spec.frequency))
-    ).withColumn("post_cutoff", F.coalesce(F.col("date") >= cutoff, F.lit(False)))
-    reaches_duplicate = F.col("dim_ok") & F.col("format_ok") & F.col("post_cutoff")
-    rows = rows.withColumn("dup_key", F.when(reaches_duplicate, F.col("periods")))
+    date = F.when(F.col("format_ok"), period_date(F.col("periods"), spec.frequency))
+    post_cutoff = F.coalesce(date >= cutoff, F.lit(False))
+    reaches_duplicate = F.col("dim_ok") & F.col("format_ok") & post_cutoff
+    rows = distinct_rows(flagged).select(
+        "*",
+        date.alias("date"),
+        post_cutoff.alias("post_cutoff"),
+        F.when(reaches_duplicate, F.col("periods")).alias("dup_key"),
+    )
 
     # First and last position per (envelope, region, period) among rows that
     # reach the duplicate rule. Copies were collapsed map-side by the
@@ -175,9 +180,8 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata |
     if spec.uses_status:
         metadata = metadata or period_metadata(landing)
     env = observation_envelopes(landing, spec, metadata)
-    rows = rows.join(env, "snapshot_id", "left").withColumn(
-        "envelope_ok", F.coalesce(F.col("envelope_ok"), F.lit(False))
-    )
+    rows = rows.join(env, "snapshot_id", "left")
+    envelope_ok = F.coalesce(F.col("envelope_ok"), F.lit(False))
 
     measure_missing = reduce(
         lambda a, b: a | b,
@@ -193,7 +197,7 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata |
     )
 
     basic_rule = (
-        F.when(~F.col("envelope_ok"), "envelope")
+        F.when(~envelope_ok, "envelope")
         .when(~F.col("dim_ok"), "dimension")
         .when(F.col("period_missing"), "period_missing")
         .when(~F.col("format_ok"), "period_format")
@@ -202,7 +206,12 @@ def evaluate_rows(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata |
         .when(measure_missing, "measure_missing")
         .when(measure_bad, "measure_range")
     )
-    rows = rows.withColumn("basic_rule", basic_rule).withColumn("repeated", repeated)
+    rows = rows.select(
+        *[c for c in rows.columns if c != "envelope_ok"],
+        envelope_ok.alias("envelope_ok"),
+        basic_rule.alias("basic_rule"),
+        repeated.alias("repeated"),
+    )
 
     if spec.uses_status:
         status = metadata.statuses
