@@ -87,9 +87,8 @@ def period_status_history(landing: Landing) -> DataFrame:
     provisional = F.col("status") == STATUS_PROVISIONAL
     final = F.col("status") == STATUS_FINAL
     per_key = listed.groupBy("table_id", "period_key").agg(
-        # Repeated periods are left out, so each envelope gives at most one
-        # value per (series, region, period, measure): a row count is exact.
-        F.count(F.lit(1)).alias("retrievals"),
+        # A key may be listed twice in one envelope; it counts once.
+        F.count_distinct("snapshot_id").alias("retrievals"),
         F.min(F.when(provisional, F.col("retrieved_at"))).alias("first_provisional_at"),
         F.min(F.when(final, F.col("retrieved_at"))).alias("first_final_at"),
         F.max(F.when(provisional, F.col("retrieved_at"))).alias("last_provisional_at"),
