@@ -2,17 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wagepulse.llm.exact_search import exact_top_k
+from wagepulse.llm.licences import find_licences
+from wagepulse.llm.mixing import mix_sources
+from wagepulse.llm.near_copies import near_copy_groups
+from wagepulse.llm.neighbour_search import nearest_vectors
+from wagepulse.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from wagepulse.llm.quality import score_quality
 from wagepulse.llm.repeated_passages import remove_repeated_passages
+from wagepulse.llm.secrets import secret_spans
+from wagepulse.llm.token_counts import token_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text as SentencePiece IDs, and the text decoded from them."""
+    model = load_pieces()
+    encoded = _table(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("piece_ids"))
+    return encoded.select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", decode_pieces(F.col("piece_ids"), model).alias("decoded")
+    )
+
+
+def held_out(doc_id: Column) -> Column:
+    """The quarter of the documents whose labels are kept for measuring the classifier."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels that are not held out."""
+    labels = _table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = score_quality(_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, where they are, and a digest of the common kinds."""
+    common = ("assign", "access", "hex")
+    found = _table(spark, folder, "documents").select("doc_id", secret_spans(F.col("text")).alias("found"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in common]
+    base = F.filter("found", lambda s: s["kind"].isin(*common))
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix takes that brings every source near its target."""
+    return mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth, by inner product of integer components."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) <> double('infinity'))"
+    vectors = _table(spark, folder, "embeddings").where(finite)
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return exact_top_k(whole, "vec_id % 100 = 0", 10)
+
+
+def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors found for every twentieth."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return nearest_vectors(vectors, "vec_id % 20 = 0", 20)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the words that stay."""
     cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that notices in each document name."""
+    return find_licences(_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of each document, by shared word pairs, and the one document of it to keep."""
+    return near_copy_groups(_table(spark, folder, "documents"), run=2)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of longest-match tokens of every document."""
+    return _table(spark, folder, "documents").select("doc_id", token_count(F.col("text"), load_pieces().ids).alias("n_tokens"))
