@@ -55,7 +55,7 @@ def sketch(sets: list[np.ndarray], bins: int) -> np.ndarray:
     for turn in range(2 * bins):
         if not len(values):
             break
-        drawn = mix64(values + np.uint64(turn + 1) * _STEP)
+        drawn = mix64(values + np.uint64((turn + 1) * int(_STEP) % (1 << 64)))
         place = (drawn >> _VALUE_BITS) % np.uint64(bins) if turn < bins else np.uint64(turn - bins)
         value = (np.uint64(turn) << _VALUE_BITS) | (drawn & np.uint64((1 << 48) - 1))
         np.minimum.at(flat, row * bins + place.astype(np.int64), value)
