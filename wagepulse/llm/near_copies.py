@@ -125,11 +125,22 @@ def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFr
     members = staged(linkable.select("doc_id", "one", "two").join(classes, ["one", "two"]).select("doc_id", "first_doc"), "classes")
     copies = members.where("doc_id <> first_doc")
     heads = members.where("doc_id = first_doc").select("doc_id").distinct()
-    buckets = linkable.join(heads, "doc_id").select("doc_id", "size", F.explode("bands").alias("band"))
-
-    # Each bucket's smallest document is compared with all others of the bucket.
-    centres = buckets.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("centre < last")
-    shared = staged(buckets.join(centres.drop("last"), "band"), "buckets")
+    banded = linkable.join(heads, "doc_id")
+    buckets = banded.select("doc_id", "size", F.explode("bands").alias("band"))
+
+    # A bucket's centre is compared with all others of the bucket. It is the
+    # document with the most company in all its buckets: of a group of near
+    # copies, one that was changed little, and the same one in most buckets.
+    crowded = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = staged(buckets.join(crowded, "band"), "buckets")
+    company = crowded.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = (
+        crowded.join(company, "doc_id")
+        .groupBy("band")
+        .agg(F.min(F.struct(-F.col("company"), "doc_id")).alias("centre"))
+        .select("band", F.col("centre.doc_id").alias("centre"))
+    )
+    shared = staged(crowded.drop("n").join(centres, "band"), "centred-buckets")
     wanted = shared.select("doc_id").distinct()
     sets = staged(docs.join(wanted, "doc_id").mapInArrow(_sets(run), "doc_id long, runs array<long>"), "runs")
 
@@ -160,13 +171,19 @@ def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFr
         .where("groups > 1 and docs > 2")
         .select("band", "largest")
     )
-    open_docs = staged(placed.join(mixed, "band"), "open")
-    apart = open_docs.where("root <> largest").select("band", F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("root").alias("a_root"))
-    others = open_docs.select("band", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), "root", "largest")
+    open_docs = staged(placed.join(mixed, "band").join(banded.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"), "open")
+    apart = open_docs.where("root <> largest").select(
+        "band", F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("root").alias("a_root"), F.col("bands").alias("a_bands")
+    )
+    others = open_docs.select(
+        "band", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), "root", "largest", F.col("bands").alias("b_bands")
+    )
     left_over = apart.join(others, "band").where(
         (F.col("a_root") != F.col("root"))
         & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("b")))
         & (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
+        # A pair meets in every band it shares; only the first counts.
+        & (F.array_intersect("a_bands", "b_bands")[0] == F.col("band"))
     )
     late = staged(confirmed(left_over.select("a", "b")), "late-links")
     if not late.isEmpty():
