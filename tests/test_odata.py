@@ -74,3 +74,10 @@ def test_write_envelopes_lands_accepted_fetches_only(spark, tmp_path):
     assert envelopes[0]["retrieved_at_utc"].endswith("Z") or envelopes[0]["retrieved_at_utc"].endswith("+00:00")
     rows = sorted((r["snapshot_id"], r["position"], json.loads(r["row"])["ID"]) for r in spark.read.json(f"{out}/rows").collect())
     assert rows == [(1, 0, 0), (1, 1, 1)]
+
+
+def test_text_after_the_json_is_invalid(spark):
+    bodies = ['{"value":[]}', '{"value":[]} garbage', '{"value":[]}{"x":1}', '{"value":[]}]', '{"value":[]},{}', ' {"value":[]}\n', '{"value":[']
+    rows = [(i, i, "80590ENG", 0, T, body) for i, body in enumerate(bodies)]
+    got = {r["fetch_id"]: r["reason"] for r in odata.ingest_odata_pages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i] for i in range(7)] == [None, *["invalid_json"] * 4, None, "invalid_json"]

@@ -36,7 +36,6 @@ def test_no_python_and_no_single_partition(spark, data_dir, name):
 
 
 def test_raw_scan_is_pruned_and_filtered(spark, data_dir):
-    jobs.forget_builds()
     from wagepulse.plans.build import StatsBuild
     from wagepulse.spec import UNEMPLOYMENT
 

@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import compare, duck_connection
 from wagepulse import jobs
-from wagepulse.reference_sql import REFERENCE_SQL
+from wagepulse.reference_sql import MARTS_AS_TABLES, REFERENCE_SQL
 
 ORDERED = {"real_wage_annual_summary"}
 
@@ -17,8 +17,13 @@ def folder(request, data_dir):
 
 
 @pytest.fixture(scope="module")
-def con(folder):
-    return duck_connection(folder)
+def con(spark, folder, tmp_path_factory):
+    con = duck_connection(folder)
+    for name in MARTS_AS_TABLES:
+        path = str(tmp_path_factory.mktemp("marts") / name)
+        getattr(jobs, name)(spark, folder).write.parquet(path)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    return con
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))

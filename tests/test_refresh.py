@@ -1,6 +1,9 @@
 """Full refreshes: the quality gate stops mart publishing, and reruns give the same result."""
 
+import os
+
 from tests.landing_builder import envelope, metadata, write_landing
+from wagepulse import jobs
 from wagepulse.plans import refresh
 from wagepulse.plans.build import StatsBuild
 from wagepulse.sources.warehouse import Warehouse
@@ -61,6 +64,28 @@ def test_gate_failure_keeps_previous_marts(spark, tmp_path):
     counts = dict(refresh.refresh_all(StatsBuild(spark, gap), store, str(tmp_path / "exports")).collect())
     assert counts["refresh_staging"] == 4
     assert counts["fct_wages_prices"] is None and counts["dashboard_exports"] is None
-    # Staging was replaced, marts kept the version built from the clean landing.
-    assert store.read("wages_monthly").count() == 2
+    # Nothing was switched: all tables keep the version built from the clean landing.
+    assert store.read("wages_monthly").count() == 3
     assert store.read("fct_wages_prices").count() == 3
+
+
+def test_counts_do_not_depend_on_earlier_loads(spark, tmp_path):
+    used, fresh = Warehouse(spark, str(tmp_path / "used")), Warehouse(spark, str(tmp_path / "fresh"))
+    clean = _landing(str(tmp_path / "clean"), [1, 2, 3])
+    refresh.refresh_all(StatsBuild(spark, clean), used, str(tmp_path / "exports"))
+    folder = _landing(str(tmp_path / "no-wages"), [1, 2, 3])
+    write_landing(str(tmp_path / "empty"), {})
+    os.replace(tmp_path / "empty" / "wage_rows.parquet", tmp_path / "no-wages" / "wage_rows.parquet")
+    counts = [dict(refresh.refresh_all(StatsBuild(spark, folder), store, str(tmp_path / "exports")).collect()) for store in (used, fresh)]
+    assert counts[0] == counts[1]
+    assert counts[0]["normalize_wages"] == 0
+
+
+def test_rewritten_landing_file_is_validated_again(spark, tmp_path):
+    folder = _landing(str(tmp_path / "landing"), [1, 2, 3])
+    assert jobs.normalize_wages(spark, folder).count() == 3
+    plan = jobs.wage_annual_summary(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "wage_rows" not in plan
+    other = _landing(str(tmp_path / "other"), [1, 2])
+    os.replace(f"{other}/wage_rows.parquet", f"{folder}/wage_rows.parquet")
+    assert jobs.normalize_wages(spark, folder).count() == 2

@@ -62,3 +62,12 @@ def test_gate_rejects_malformed_suites(spark):
     assert not any(r["gate_passed"] for r in quality_gate({"s": good, "t": fractional}).collect())
     empty = spark.createDataFrame([], "check_name string, failed_rows bigint")
     assert not any(r["gate_passed"] for r in quality_gate({"s": good, "t": empty}).collect())
+
+
+def test_csv_keeps_empty_text_nulls_quotes_and_line_breaks(spark, tmp_path):
+    from wagepulse.sources.csv import read_csv, write_csv
+
+    rows = [(1, ""), (2, None), (3, " a "), (4, 'say "so", then'), (5, "two\nlines"), (6, "back\\slash")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    write_csv(df.repartition(1), str(tmp_path / "out"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), df.schema).collect())) == rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scale for exact sums: measures carry at most a few decimals.
-EXACT_DECIMAL = "decimal(30,10)"
+EXACT_DECIMAL = "decimal(38,10)"
 
 
 def round_half_away(col: Column, digits: int) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from wagepulse.plans import refresh
 from wagepulse.plans.build import StatsBuild
 from wagepulse.session import configure, work_dir
 from wagepulse.sources import csv, odata
-from wagepulse.sources.landing import LANDING_SCHEMAS
+from wagepulse.sources.landing import landing_digest
 from wagepulse.sources.warehouse import Warehouse
 from wagepulse.streaming import current_snapshots, track_current_snapshots
 
@@ -36,45 +37,20 @@ LEFT JOIN fct_vacancies v
 """
 
 
-# Builds shared by the jobs of one session, keyed by landing folder and the
-# size and modification time of its landed files: the staging tables are
-# validated and written once, and every mart, check and report reads them.
-_SHARED_BUILDS: dict[tuple, StatsBuild] = {}
-SHARE_BUILDS = True
-
-
-def _fingerprint(folder: str) -> tuple | None:
-    """Sizes and modification times of the landed files; None when not a local folder."""
-    if not os.path.isdir(folder):
-        return None
-    parts = []
-    for name in sorted(LANDING_SCHEMAS):
-        path = os.path.join(folder, f"{name}.parquet")
-        if not os.path.exists(path):
-            return None
-        stat = os.stat(path)
-        parts.append((name, stat.st_size, stat.st_mtime_ns))
-    return tuple(parts)
+@lru_cache(maxsize=8)
+def _build_of(spark: SparkSession, folder: str, digest: str) -> StatsBuild:
+    return StatsBuild(spark, folder, digest=digest)
 
 
 def _build(spark: SparkSession, folder: str) -> StatsBuild:
-    configure(spark)
-    fingerprint = _fingerprint(folder) if SHARE_BUILDS else None
-    if fingerprint is None:
-        return StatsBuild(spark, folder)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), fingerprint)
-    if key not in _SHARED_BUILDS:
-        _SHARED_BUILDS[key] = StatsBuild(spark, folder)
-    return _SHARED_BUILDS[key]
-
-
-def forget_builds() -> None:
-    """Drop shared builds, so the next job validates the landings again."""
-    _SHARED_BUILDS.clear()
+    """The build of exactly the files that ``folder`` holds now; plans are reused while none changes."""
+    return _build_of(configure(spark), folder, landing_digest(spark, folder))
 
 
 def _folder_key(folder: str) -> str:
-    return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    """A short name for a landing folder; only local paths can be relative."""
+    place = folder.rstrip("/") if "://" in folder else os.path.abspath(folder)
+    return hashlib.sha1(place.encode()).hexdigest()[:16]
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
@@ -154,7 +130,7 @@ def current_snapshot_stream(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
     state = work_dir(spark, f"streams/current-snapshot/{_folder_key(folder)}")
     track_current_snapshots(spark, folder, state)
-    return current_snapshots(spark, state)
+    return current_snapshots(spark, folder, state)
 
 
 # -- marts -------------------------------------------------------------------------------

@@ -9,7 +9,6 @@ published staging instead of re-validating the landings.
 from __future__ import annotations
 
 import threading
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -19,9 +18,9 @@ from wagepulse.operators import audit, datatests, marts, quality, report, summar
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, period_metadata, rejected_rows
-from wagepulse.session import work_dir
+from wagepulse.session import work_dir, written_once
 from wagepulse.sources.envelopes import envelope_audit, read_snapshot
-from wagepulse.sources.landing import Landing
+from wagepulse.sources.landing import Landing, landing_digest
 from wagepulse.spec import CPI, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
 
 
@@ -67,13 +66,14 @@ class StatsBuild:
         landing_folder: str,
         staging: dict[str, DataFrame] | None = None,
         materialize: bool = True,
+        digest: str | None = None,
     ):
         self.spark = spark
         self.landing = Landing(spark, landing_folder)
         self._staging = dict(staging or {})
         self._outputs: dict[str, DataFrame] = {}
         self.materialize = materialize
-        self._run = uuid.uuid4().hex
+        self._digest = digest
         self._lock = threading.Lock()
 
     def with_staging(self, staging: dict[str, DataFrame]) -> "StatsBuild":
@@ -82,18 +82,22 @@ class StatsBuild:
         other.landing = self.landing
         return other
 
+    @cached_property
+    def _staging_folder(self) -> str:
+        """Where the staging of exactly these landed files is published."""
+        digest = self._digest or landing_digest(self.spark, self.landing.folder)
+        return work_dir(self.spark, f"staging/landing={digest}")
+
     # -- validation and staging -------------------------------------------------
     @cached_property
     def metadata(self) -> PeriodMetadata:
-        """Valid period metadata of all runs, written once per build when materialising."""
+        """Valid period metadata of all runs, published with the staging when materialising."""
         metadata = period_metadata(self.landing)
         if not self.materialize:
             return metadata
         tables = {}
         for name, df in (("metadata_runs", metadata.runs), ("metadata_statuses", metadata.statuses)):
-            path = work_dir(self.spark, f"staging/build={self._run}/{name}")
-            df.write.mode("overwrite").parquet(path)
-            tables[name] = self.spark.read.schema(df.schema).parquet(path)
+            tables[name] = written_once(df, f"{self._staging_folder}/{name}")
         return PeriodMetadata(tables["metadata_runs"], tables["metadata_statuses"])
 
     @cached_property
@@ -117,6 +121,7 @@ class StatsBuild:
         todo = [s for s in specs if s.name not in self._staging]
         if self.materialize and len(todo) > 1:
             # Plan the shared frames once before the threads use them.
+            self._staging_folder
             self.landing.plan_shared_frames()
             if any(s.uses_status for s in todo):
                 self.metadata
@@ -137,12 +142,10 @@ class StatsBuild:
         staged = staging_from_evaluated(spec, self.evaluated[spec.name])
         if self.materialize:
             # Staging feeds most outputs, often several times in one plan.
-            # Writing it once to the shared checkpoint folder validates the
-            # landings once per build and cuts the lineage back to them, so
-            # a lost executor never re-runs the validation.
-            path = work_dir(self.spark, f"staging/build={self._run}/{spec.staging_table}")
-            staged.write.mode("overwrite").parquet(path)
-            staged = self.spark.read.schema(staged.schema).parquet(path)
+            # It is published once per state of the landed files, under a name
+            # that stands for them: later jobs read it, and new, changed or
+            # removed files lead to a new validation.
+            staged = written_once(staged, f"{self._staging_folder}/{spec.staging_table}")
         return staged
 
     @property

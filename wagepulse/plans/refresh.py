@@ -168,37 +168,28 @@ MART_OUTPUTS = (
 def refresh_all(build: StatsBuild, warehouse: Warehouse, export_folder: str) -> DataFrame:
     """One full refresh from landed envelopes to staging, marts, checks and exports.
 
-    Staging is loaded first; marts are built from the stored staging (which
-    also cuts the lineage back to the raw landings) and published together
-    only when the quality gate passes. Otherwise they keep their previous
-    version and report a null row count.
+    Everything is built from this landing alone, whatever was loaded before.
+    Staging, quarantine and marts are written as new versions and become
+    current in one commit, after all of them and the exports are complete. If
+    the quality gate fails, no table changes, and marts and exports report a
+    null row count.
     """
     spark = build.spark
-    counts: list[tuple[str, int | None]] = []
-    for spec in SERIES:
-        counts.append((f"normalize_{spec.name}", build.staging(spec).count()))
-    receipts = refresh_staging(build, warehouse)
-    counts.append(("refresh_staging", receipts.count()))
-
-    current = warehouse.current_versions()
-    stored = {
-        s.name: warehouse.read(s.staging_table) for s in SERIES if s.staging_table in current
-    }
-    published = build.with_staging(stored) if len(stored) == len(SERIES) else build
-    gate = published.quality_gate()
-    gate_rows = gate.collect()
+    ok = loadable_tables(build)
+    loaded = {s.name: build.staging(s) for s in SERIES if ok[s.name]}
+    counts: list[tuple[str, int | None]] = [(f"normalize_{s.name}", build.staging(s).count()) for s in SERIES]
+    counts.append(("refresh_staging", load_receipts(loaded).count()))
+    gate_rows = build.quality_gate().collect()
     counts.append(("quality_gate", len(gate_rows)))
-    gate_passed = bool(gate_rows) and all(r["gate_passed"] for r in gate_rows)
 
-    if gate_passed:
-        marts = {name: getattr(published, name)() for name in MART_OUTPUTS}
-        versions = warehouse.stage(marts)
+    if gate_rows and all(r["gate_passed"] for r in gate_rows):
+        tables = {s.staging_table: loaded[s.name] for s in SERIES if ok[s.name]}
+        tables |= {QUARANTINE_TABLE: build.rejected_rows()} | {name: getattr(build, name)() for name in MART_OUTPUTS}
+        versions = warehouse.stage(tables)
         # A fresh folder per run: a rerun never appends to an earlier export.
-        run_folder = os.path.join(export_folder, f"run={uuid.uuid4().hex}")
-        exports = dashboard_exports(published, run_folder)
+        exports = dashboard_exports(build, os.path.join(export_folder, f"run={uuid.uuid4().hex}"))
         warehouse.commit(versions)
-        for name in MART_OUTPUTS:
-            counts.append((name, warehouse.read(name).count()))
+        counts += [(name, warehouse.read(name).count()) for name in MART_OUTPUTS]
         counts.append(("dashboard_exports", exports.count()))
     else:
         counts += [(name, None) for name in (*MART_OUTPUTS, "dashboard_exports")]

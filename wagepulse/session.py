@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC instants, ANSI arithmetic, adaptive execution.
 SESSION_DEFAULTS = {
@@ -66,3 +67,40 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def _stored(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its form."""
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(context._jsc.hadoopConfiguration()), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    store, target = _stored(spark, path)
+    return store.exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    store, target = _stored(spark, path)
+    return store.getFileStatus(target).isDirectory()
+
+
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """Read ``df`` from ``path``, writing it there first unless a finished copy exists.
+
+    The copy is written beside the path and then renamed, so readers never see
+    half of it. Of two sessions that write at once, one wins.
+    """
+    spark = df.sparkSession
+    if not exists(spark, path):
+        parent, name = os.path.split(path)
+        own = os.path.join(parent, f"_{name}-{uuid.uuid4().hex}")
+        df.write.parquet(own)
+        store, target = _stored(spark, path)
+        _, source = _stored(spark, own)
+        if store.exists(target) or not store.rename(source, target):
+            store.delete(source, True)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,8 +20,14 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
+    # Text may hold line breaks and quotes; a quote inside text is doubled.
+    "multiLine": "true",
+    "escape": '"',
 }
 
+# Stands for quoted empty text while reading, which would else turn into null.
+_EMPTY = "\u0001empty"
+
 
 def write_csv(df: DataFrame, path: str, allow_empty: bool = True, sort_by: list[str] | None = None) -> int:
     """Write ``df`` as CSV with a header under ``path`` (a new folder) and return its row count.
@@ -45,7 +51,9 @@ def write_csv(df: DataFrame, path: str, allow_empty: bool = True, sort_by: list[
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read CSV written by ``write_csv`` with declared types; a malformed record fails."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY).csv(path)
+    texts = [c for c, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def write_staging_csv(staged: DataFrame, path: str) -> int:

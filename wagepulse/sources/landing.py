@@ -6,10 +6,12 @@ selects and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _ROW_KEYS = "snapshot_id bigint, position int, region_code string, periods string"
 
@@ -99,3 +101,18 @@ class Landing:
 
     def rows(self, row_table: str) -> DataFrame:
         return self.table(row_table)
+
+
+def landed_files(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """The files of landed tables: path, size and modification time; their contents are not read."""
+    tables = f"{folder.rstrip('/')}/{{{','.join(names)}}}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    return files.select("path", "length", "modificationTime")
+
+
+def landing_digest(spark: SparkSession, folder: str) -> str:
+    """A name for exactly the files that have landed; any added, removed or rewritten file changes it."""
+    files = landed_files(spark, folder, sorted(LANDING_SCHEMAS))
+    number = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(number)).first()
+    return hashlib.sha256(f"{folder} {count} {total}".encode()).hexdigest()[:24]

@@ -52,7 +52,12 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     first_landing = pages.groupBy("fetch_id", "page_no").agg(F.min("page_id").alias("page_id"))
     distinct = pages.join(first_landing, ["fetch_id", "page_no", "page_id"], "left_semi")
     doc = F.try_parse_json(F.col("body"))
-    parsed = distinct.select("fetch_id", "table_id", "page_no", "landed_at", doc.alias("doc"))
+    # The parser stops after the first value. A body that is one value and
+    # nothing else also parses as the only item of a list and as a field.
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), "body", F.lit("}")))
+    whole = F.coalesce((F.size(alone) == 1) & field.isNotNull(), F.lit(False))
+    parsed = distinct.select("fetch_id", "table_id", "page_no", "landed_at", doc.alias("doc"), whole.alias("whole"))
     value = F.try_variant_get(F.col("doc"), "$.value", "variant")
     primary = F.try_variant_get(F.col("doc"), '$["@odata.nextLink"]', "variant")
     secondary = F.try_variant_get(F.col("doc"), '$["odata.nextLink"]', "variant")
@@ -61,7 +66,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         "table_id",
         "page_no",
         "landed_at",
-        F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        (F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)) & F.col("whole")).alias("is_object"),
         F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False)).alias("value_is_list"),
         F.try_variant_get(F.col("doc"), "$.value", "array<variant>").alias("items"),
         # The first link key wins when it holds a truthy value, else the second.

@@ -1,11 +1,11 @@
 """Current retrieval of every series, maintained as envelopes land.
 
-Envelopes stream in as they land (possibly months late, possibly twice).
-Each micro-batch resolves its envelopes to the (table, region) series they
-carry and writes those pairs to a folder keyed by the batch ID, so a
-replayed batch overwrites itself and never counts twice. The current
-retrieval of a series is then the envelope with the latest retrieval
-instant (ties to the larger snapshot ID), whatever the landing order.
+Envelopes stream in as they land, possibly months late, possibly twice. Each
+micro-batch keeps its readable envelopes in a folder named by the batch ID, so
+a replayed batch overwrites itself. Their rows are looked up when the result is
+read, so rows may land after their envelope. The current retrieval of a series
+is the envelope with the latest retrieval instant (ties to the larger snapshot
+ID), whatever the landing order.
 """
 
 from __future__ import annotations
@@ -15,69 +15,63 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from wagepulse.session import exists, is_folder
 from wagepulse.sources.envelopes import OBSERVATIONS, envelopes
-from wagepulse.sources.landing import LANDING_SCHEMAS, read_table
+from wagepulse.sources.landing import LANDING_SCHEMAS, landed_files, read_table
 from wagepulse.spec import SERIES
 
-SERIES_SCHEMA = (
-    "table_id string, region_code string, snapshot_id bigint, retrieved_at timestamp, landed_at timestamp"
-)
+KEPT = "snapshot_id bigint, table_id string, retrieved_at timestamp, landed_at timestamp"
+SEEN = "path string, modificationTime timestamp"
 
 
-def _series_of(batch: DataFrame, spark: SparkSession, landing_folder: str) -> DataFrame | None:
-    """(table_id, region_code, snapshot) pairs carried by a batch of envelopes; None when empty."""
-    env = envelopes(batch).where(
-        F.col("readable")
-        & (F.col("resource") == OBSERVATIONS)
-        & F.col("table_id").isin(*[s.table_id for s in SERIES])
-    ).select("snapshot_id", "table_id", "retrieved_at", "landed_at")
-    # Two numbers per batch: the range of its snapshot IDs lets the Parquet
-    # reader skip row groups of envelopes outside the batch.
-    bounds = env.agg(F.min("snapshot_id").alias("lo"), F.max("snapshot_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return None
-    parts = []
-    for spec in SERIES:
-        rows = (
-            read_table(spark, landing_folder, spec.row_table)
-            .where(F.col("snapshot_id").between(bounds["lo"], bounds["hi"]))
-            .select("snapshot_id", "region_code")
+def _check_unchanged(spark: SparkSession, landing_folder: str, seen_dir: str) -> None:
+    """Fail if an envelope file that was already streamed has changed: a stream reads each file once."""
+    files = landed_files(spark, landing_folder, ["snapshots"]).select("path", "modificationTime")
+    if exists(spark, seen_dir):
+        seen = spark.read.schema(SEEN).parquet(seen_dir).withColumnRenamed("modificationTime", "seen_time")
+        changed = seen.join(files, "path").groupBy("path").agg(
+            F.max("seen_time").alias("seen_time"), F.max("modificationTime").alias("now")
         )
-        mine = env.where(F.col("table_id") == spec.table_id)
-        parts.append(rows.join(mine, "snapshot_id").distinct())
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_id", "region_code", "snapshot_id", "retrieved_at", "landed_at"
-    )
+        first = changed.where("seen_time <> now").first()
+        if first is not None:
+            raise RuntimeError(f"{first['path']} was rewritten after it was streamed; land new envelopes as new files")
+    files.write.mode("append").parquet(seen_dir)
 
 
 def track_current_snapshots(
     spark: SparkSession,
     landing_folder: str,
     state_folder: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> None:
     """Process every envelope landed so far, then stop; resumable from its checkpoint.
 
-    ``state_folder`` holds the stream checkpoint and the per-batch series
-    pairs. Run it again after new envelopes land, or after a stop: finished
-    batches are skipped and an unfinished one is redone in place.
+    Envelopes are read from the landed ``snapshots`` table, a file or a folder
+    of files. ``state_folder`` holds the stream checkpoint and the envelopes
+    seen. Run it again after new files land, or after a stop: finished batches
+    are skipped and an unfinished one is redone in place.
     """
-    series_dir = os.path.join(state_folder, "series")
+    _check_unchanged(spark, landing_folder, os.path.join(state_folder, "files"))
+    kept_dir = os.path.join(state_folder, "envelopes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = _series_of(batch, spark, landing_folder)
-        if pairs is not None:
-            pairs.write.mode("overwrite").parquet(os.path.join(series_dir, f"batch={batch_id}"))
+        kept = envelopes(batch).where(
+            F.col("readable")
+            & (F.col("resource") == OBSERVATIONS)
+            & F.col("table_id").isin(*[s.table_id for s in SERIES])
+        )
+        kept.select("snapshot_id", "table_id", "retrieved_at", "landed_at").write.mode("overwrite").parquet(
+            os.path.join(kept_dir, f"batch={batch_id}")
+        )
 
-    # Envelope files land in the landing folder as snapshots*.parquet.
-    stream = (
-        spark.readStream.schema(LANDING_SCHEMAS["snapshots"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", "snapshots*.parquet")
-        .parquet(landing_folder)
-    )
+    stream = spark.readStream.schema(LANDING_SCHEMAS["snapshots"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    table = f"{landing_folder.rstrip('/')}/snapshots.parquet"
+    if is_folder(spark, table):
+        stream = stream.parquet(table)
+    else:
+        # A stream reads folders only, so a single file is picked from its folder.
+        stream = stream.option("pathGlobFilter", "snapshots.parquet").parquet(landing_folder)
     query = (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(state_folder, "checkpoint"))
@@ -89,14 +83,21 @@ def track_current_snapshots(
         raise RuntimeError(str(query.exception()))
 
 
-def current_snapshots(spark: SparkSession, state_folder: str) -> DataFrame:
+def current_snapshots(spark: SparkSession, landing_folder: str, state_folder: str) -> DataFrame:
     """Per (table_id, region_code): current envelope, its instant, envelope count, last landing."""
-    try:
-        pairs = spark.read.schema(SERIES_SCHEMA + ", batch int").parquet(os.path.join(state_folder, "series"))
-    except AnalysisException:
-        # Nothing has landed yet.
-        pairs = spark.createDataFrame([], SERIES_SCHEMA + ", batch int")
-    return pairs.groupBy("table_id", "region_code").agg(
+    kept_dir = os.path.join(state_folder, "envelopes")
+    if exists(spark, kept_dir):
+        kept = spark.read.schema(KEPT + ", batch int").parquet(kept_dir).drop("batch")
+    else:
+        kept = spark.createDataFrame([], KEPT)
+    series = [
+        read_table(spark, landing_folder, spec.row_table)
+        .select("snapshot_id", "region_code")
+        .distinct()
+        .join(kept.where(F.col("table_id") == spec.table_id), "snapshot_id")
+        for spec in SERIES
+    ]
+    return reduce(DataFrame.unionByName, series).groupBy("table_id", "region_code").agg(
         F.max_by(F.struct("snapshot_id", "retrieved_at"), F.struct("retrieved_at", "snapshot_id")).alias("cur"),
         F.count_distinct("snapshot_id").alias("envelopes"),
         F.max("landed_at").alias("last_landed_at"),
