@@ -147,9 +147,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     marked = labels.where("quality in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")
     )
+    # Leaving out by the same hash first keeps what is sorted near the bound, however many labels there are.
+    share = min(1.0, 1.5 * max_labelled / max(1, marked.count()))
+    drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003))
     sample = (
-        features.join(marked, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality", "features")
+        features.join(drawn, "doc_id")
+        .orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)), "doc_id", "quality", "features")
         .limit(max_labelled)
         .select("features", "quality")
         .toPandas()
