@@ -114,3 +114,14 @@ def test_exact_mean_rounds_half_away(spark):
     row = summaries.vacancy_annual_summary(vac).first()
     # (1.0 + 1.05) / 2 = 1.025 exactly, rounded to 1 decimal: 1.0; at 2 decimals it would be 1.03.
     assert row["avg_unfilled_vacancies_thousands"] == pytest.approx(1.0)
+
+
+def test_calendar_runs_to_the_latest_series_and_skips_regions_without_unemployment(spark):
+    unemp = _staging_unemployment(spark, [("NT00", "2024-11-01", "2024MM11", 300.0, 3.7)])
+    vac = _staging_vacancies(spark, [("NT00", "2025-03-31", "2025KW01", 400.0), ("R1", "2025-03-31", "2025KW01", 4.0)])
+    wages = _wages(spark, [("NT00", "2025-01-01", "2025MM01", 120.0, 4.6, "final", "Definitief")])
+    cpi = _cpi(spark, [("NT00", "2024-10-01", "2024MM10", 100.0, 2.9, "final", "Definitief")])
+    rows = [tuple(r) for r in marts.dim_month(unemp, vac, wages, cpi).orderBy("month_start").collect()]
+    assert [r[6] for r in rows] == ["2024-11", "2024-12", "2025-01", "2025-02", "2025-03"]
+    assert rows[1] == ("NT00", dt.date(2024, 12, 1), 2024, 12, "December", 4, "2024-12", True, dt.date(2024, 12, 31))
+    assert rows[3] == ("NT00", dt.date(2025, 2, 1), 2025, 2, "February", 1, "2025-02", False, dt.date(2025, 3, 31))
