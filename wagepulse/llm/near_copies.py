@@ -101,6 +101,57 @@ def _sets(run: int):
     return read
 
 
+def sharing_changes(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups around one centre that can still be similar enough.
+
+    ``docs`` has ``centre``, ``doc_id`` and ``root``, its group; documents that
+    are similar enough to their centre are in the centre's group. ``sets`` has
+    every document's ``runs``, in one order.
+
+    Copies of one text that were changed apart have most runs in common, but few
+    changes: runs added to the centre's or missing from them. Two sets differ by
+    the changes that only one of them has, so a similar pair shares at least
+    ``needed`` changes. Pairs are therefore joined on a change, and only where
+    both have enough changes left, from that one on, to share so many.
+    """
+    few, many = 100 - percent, 100 + percent
+    own = sets.select("doc_id", "runs")
+    centres = sets.select(F.col("doc_id").alias("centre"), F.col("runs").alias("base"))
+    changed = (
+        docs.join(own, "doc_id")
+        .join(centres, "centre")
+        .select(
+            "doc_id",
+            "root",
+            F.xxhash64("base").alias("base"),
+            F.size("runs").alias("size"),
+            F.size("base").alias("base_size"),
+            # Added runs come first: they are rarely shared by chance.
+            F.concat(F.array_except("runs", "base"), F.array_except("base", "runs")).alias("changes"),
+        )
+        .withColumn("n", F.size("changes"))
+        .withColumn("far", F.col("n") * many > (F.col("size") + F.col("base_size")) * few)
+    )
+    # The fewest changes shared with any similar partner; one of a pair is far from the centre.
+    fewest = F.greatest(
+        (F.col("n") * percent - F.col("size") * few) / percent,
+        F.when(~F.col("far"), (F.col("n") * many + (F.col("base_size") - F.col("size")) * few) / (2 * many)),
+    )
+    rest = F.col("n") - F.col("at")
+    each = changed.select("*", F.posexplode("changes").alias("at", "change")).where(rest + 0.001 >= fewest)
+    each = staged(each.select("base", "change", "doc_id", "root", "size", "n", "far", rest.alias("rest")), "changes")
+    a, b = each.where("far").alias("a"), each.alias("b")
+    needed = (F.col("a.n") + F.col("b.n")) * many - (F.col("a.size") + F.col("b.size")) * few
+    return a.join(
+        b,
+        (F.col("a.base") == F.col("b.base"))
+        & (F.col("a.change") == F.col("b.change"))
+        & (F.col("a.root") != F.col("b.root"))
+        & (~F.col("b.far") | (F.col("a.doc_id") < F.col("b.doc_id")))
+        & (F.least("a.rest", "b.rest") * 2 * many >= needed),
+    ).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+
+
 def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``run``-word runs overlap by ``percent`` of their union, directly or through others.
 
@@ -125,8 +176,7 @@ def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFr
     members = staged(linkable.select("doc_id", "one", "two").join(classes, ["one", "two"]).select("doc_id", "first_doc"), "classes")
     copies = members.where("doc_id <> first_doc")
     heads = members.where("doc_id = first_doc").select("doc_id").distinct()
-    banded = linkable.join(heads, "doc_id")
-    buckets = banded.select("doc_id", "size", F.explode("bands").alias("band"))
+    buckets = linkable.join(heads, "doc_id").select("doc_id", F.explode("bands").alias("band"))
 
     # A bucket's centre is compared with all others of the bucket. It is the
     # document with the most company in all its buckets: of a group of near
@@ -159,33 +209,18 @@ def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFr
     near = confirmed(shared.where("doc_id <> centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")))
     roots = components(near.union(copies.select("first_doc", "doc_id")))
 
-    # Members of a bucket that are still in different groups are compared too:
-    # those outside the bucket's largest group with all that are not of their own.
+    # Members of a bucket that are still in different groups could be linked too.
     placed = shared.join(roots, shared["doc_id"] == roots["node"], "left").select(
-        "band", "doc_id", "size", F.coalesce("root", "doc_id").alias("root")
+        "band", "doc_id", "centre", F.coalesce("root", "doc_id").alias("root")
     )
-    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
     mixed = (
-        sizes.groupBy("band")
-        .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("n").alias("docs"))
-        .where("groups > 1 and docs > 2")
-        .select("band", "largest")
-    )
-    open_docs = staged(placed.join(mixed, "band").join(banded.select("doc_id", "bands").dropDuplicates(["doc_id"]), "doc_id"), "open")
-    apart = open_docs.where("root <> largest").select(
-        "band", F.col("doc_id").alias("a"), F.col("size").alias("a_size"), F.col("root").alias("a_root"), F.col("bands").alias("a_bands")
-    )
-    others = open_docs.select(
-        "band", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), "root", "largest", F.col("bands").alias("b_bands")
-    )
-    left_over = apart.join(others, "band").where(
-        (F.col("a_root") != F.col("root"))
-        & ((F.col("root") == F.col("largest")) | (F.col("a") < F.col("b")))
-        & (F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent)
-        # A pair meets in every band it shares; only the first counts.
-        & (F.array_intersect("a_bands", "b_bands")[0] == F.col("band"))
+        placed.groupBy("band")
+        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("docs"))
+        .where("low <> high and docs > 2")
+        .select("band")
     )
-    late = staged(confirmed(left_over.select("a", "b")), "late-links")
+    unsettled = placed.join(mixed, "band").select("centre", "doc_id", "root").distinct()
+    late = staged(confirmed(sharing_changes(unsettled, sets, percent)), "late-links")
     if not late.isEmpty():
         roots = components(roots.union(late))
 
