@@ -182,6 +182,22 @@ def real_wage_regional_share(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).real_wage_regional_share()
 
 
+def vacancy_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).vacancy_rate()
+
+
+def regional_real_wage_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).regional_real_wage_dispersion()
+
+
+def regional_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).regional_comparison()
+
+
+def purchasing_power_losses(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).purchasing_power_losses()
+
+
 # -- annual summaries --------------------------------------------------------------------
 def unemployment_annual_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).unemployment_annual_summary()

@@ -91,7 +91,7 @@ def observation_envelopes(landing: Landing, spec: SeriesSpec, metadata: PeriodMe
     ``meta_snapshot_id``: the run's valid metadata envelope of the series'
     table (status series only); null when the run has none.
     """
-    env = landing.envelopes.select(
+    env = landing.envelopes_in(spec.envelope_table).select(
         "snapshot_id",
         "run_id",
         "table_id",

@@ -14,14 +14,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagepulse.operators import audit, datatests, marts, quality, report, summaries
+from wagepulse.operators import audit, comparisons, datatests, marts, quality, report, summaries
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, period_metadata, rejected_rows
 from wagepulse.session import work_dir, written_once
 from wagepulse.sources.envelopes import envelope_audit, read_snapshot
 from wagepulse.sources.landing import Landing, landing_digest
-from wagepulse.spec import CPI, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
+from wagepulse.spec import CPI, JOBS, SERIES, SERIES_BY_NAME, UNEMPLOYMENT, VACANCIES, WAGES, SeriesSpec
 
 
 def _shared(method):
@@ -396,6 +396,24 @@ class StatsBuild:
     def series_findings(self) -> DataFrame:
         return report.series_findings(self.dashboard_monthly_trends(), self.dashboard_quarterly_tightness())
 
+    # -- comparisons --------------------------------------------------------------
+    def vacancy_rate(self) -> DataFrame:
+        self.prepare(VACANCIES, JOBS)
+        return comparisons.vacancy_rate(self.vacancies, self.staging(JOBS))
+
+    def regional_real_wage_dispersion(self) -> DataFrame:
+        return comparisons.regional_real_wage_dispersion(self.fct_wages_prices())
+
+    def regional_comparison(self) -> DataFrame:
+        self.prepare(UNEMPLOYMENT, VACANCIES, WAGES, CPI)
+        return comparisons.regional_comparison(
+            self.fct_labour_market_periodic(), self.fct_wages_prices(), self.fct_vacancies()
+        )
+
+    def purchasing_power_losses(self) -> DataFrame:
+        self.prepare(WAGES, CPI)
+        return comparisons.purchasing_power_losses(self.wages, self.cpi)
+
     # -- audit -------------------------------------------------------------------
     def provisional_revisions(self) -> DataFrame:
         return audit.provisional_revisions(self.evaluated)

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 _ROW_KEYS = "snapshot_id bigint, position int, region_code string, periods string"
 
+_ENVELOPE = (
+    "snapshot_id bigint, run_id bigint, source string, table_id string, resource string, "
+    "retrieved_at_utc string, row_count bigint, landed_at timestamp"
+)
+
 LANDING_SCHEMAS = {
-    "snapshots": (
-        "snapshot_id bigint, run_id bigint, source string, table_id string, resource string, "
-        "retrieved_at_utc string, row_count bigint, landed_at timestamp"
-    ),
+    "snapshots": _ENVELOPE,
+    "job_snapshots": _ENVELOPE,
+    "job_rows": f"{_ROW_KEYS}, jobs_seasonally_adjusted_1 double",
     "unemployment_rows": (
         f"{_ROW_KEYS}, seasonally_adjusted_6 double, seasonally_adjusted_8 double"
     ),
@@ -70,12 +74,17 @@ class Landing:
 
     @property
     def envelopes(self) -> DataFrame:
-        """Envelopes with parsed instants and readability, planned once per landing."""
-        if "__envelopes" not in self._cache:
+        """Envelopes of the four main series and of period metadata."""
+        return self.envelopes_in("snapshots")
+
+    def envelopes_in(self, table: str) -> DataFrame:
+        """A table's envelopes with parsed instants and readability, planned once per landing."""
+        key = f"__envelopes_{table}"
+        if key not in self._cache:
             from wagepulse.sources.envelopes import envelopes
 
-            self._cache["__envelopes"] = envelopes(self.snapshots)
-        return self._cache["__envelopes"]
+            self._cache[key] = envelopes(self.table(table))
+        return self._cache[key]
 
     @property
     def period_status(self) -> DataFrame:

@@ -35,6 +35,7 @@ class SeriesSpec:
     measures: tuple[Measure, ...]
     dimensions: tuple[tuple[str, str], ...] = ()
     uses_status: bool = True
+    envelope_table: str = "snapshots"
     # Index and published growth columns, for recomputing year-on-year change.
     index_column: str | None = None
     growth_column: str | None = None
@@ -50,11 +51,12 @@ class SeriesSpec:
         return self.date_column
 
 
-# Source table IDs of the four series, as published by the statistics office.
+# Source table IDs of the series, as published by the statistics office.
 UNEMPLOYMENT_TABLE_ID = "80590ENG"
 VACANCIES_TABLE_ID = "84545ENG"
 WAGES_TABLE_ID = "85663ENG"
 CPI_TABLE_ID = "86141ENG"
+JOBS_TABLE_ID = "84166ENG"
 
 # Period-metadata status labels: final and provisional.
 STATUS_FINAL = "Definitief"
@@ -140,8 +142,25 @@ CPI = SeriesSpec(
     growth_column="cpi_inflation_yoy_pct",
 )
 
+# Filled jobs complete the vacancy rate. They land apart, without period metadata.
+JOBS = SeriesSpec(
+    name="jobs",
+    table_id=JOBS_TABLE_ID,
+    row_table="job_rows",
+    staging_table="jobs_quarterly",
+    frequency="quarterly",
+    cutoff="2015KW01",
+    date_column="quarter_end",
+    measures=(
+        Measure("jobs_seasonally_adjusted_1", "JobsSeasonallyAdjusted_1",
+                "filled_jobs_thousands", True, 0.0, True),
+    ),
+    uses_status=False,
+    envelope_table="job_snapshots",
+)
+
 SERIES: tuple[SeriesSpec, ...] = (UNEMPLOYMENT, VACANCIES, WAGES, CPI)
-SERIES_BY_NAME = {s.name: s for s in SERIES}
+SERIES_BY_NAME = {s.name: s for s in (*SERIES, JOBS)}
 SERIES_BY_TABLE_ID = {s.table_id: s for s in SERIES}
 
 # Validation rules in the order they are applied; a row reports the first it breaks.
