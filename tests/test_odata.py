@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 
+from wagepulse.operators.normalize import normalize_unemployment
 from wagepulse.sources import odata
+from wagepulse.sources.landing import Landing
 
 T = dt.datetime(2026, 9, 9, 12, 0, tzinfo=dt.timezone.utc)
 SCHEMA = "page_id bigint, fetch_id bigint, table_id string, page_no int, landed_at timestamp, body string"
@@ -66,14 +68,28 @@ def test_strict_field_kinds(spark):
     assert len(rows) == 2 * 4
 
 
-def test_write_envelopes_lands_accepted_fetches_only(spark, tmp_path):
-    out = str(tmp_path / "landed")
-    odata.write_envelopes(_pages(spark), out)
-    envelopes = spark.read.parquet(f"{out}/envelopes").collect()
-    assert [(r["snapshot_id"], r["row_count"], r["resource"]) for r in envelopes] == [(1, 2, "TypedDataSet")]
-    assert envelopes[0]["retrieved_at_utc"].endswith("Z") or envelopes[0]["retrieved_at_utc"].endswith("+00:00")
-    rows = sorted((r["snapshot_id"], r["position"], json.loads(r["row"])["ID"]) for r in spark.read.json(f"{out}/rows").collect())
-    assert rows == [(1, 0, 0), (1, 1, 1)]
+def test_accepted_pages_reach_staging(spark, tmp_path):
+    good = {"SeasonallyAdjusted_6": 760, "SeasonallyAdjusted_8": 8.3}
+    second = {"value": [_row(1, **good) | {"Periods": "2015MM02"}]}
+    pages = _pages(spark).where("fetch_id <> 1").union(spark.createDataFrame([
+        _page(1, 1, 0, {"value": [_row(0, **good)], "@odata.nextLink": "p2"}),
+        _page(2, 1, 1, second),
+        _page(3, 1, 1, second),
+        # A later retrieval of the same region whose rate is text, not a number.
+        _page(20, 20, 0, {"value": [_row(0, SeasonallyAdjusted_6=1, SeasonallyAdjusted_8="8.3")]}),
+    ], SCHEMA))
+    folder = str(tmp_path / "landed")
+    verdicts = odata.write_envelopes(pages, folder)
+    assert verdicts.count() == 8
+    landing = Landing(spark, folder)
+    assert sorted((r["snapshot_id"], r["row_count"], r["resource"]) for r in landing.snapshots.collect()) == [
+        (1, 2, "TypedDataSet"), (20, 1, "TypedDataSet")]
+    staged = normalize_unemployment(landing).orderBy("period").collect()
+    assert [(r["source_period"], r["unemployed_thousands"], r["unemployment_rate_pct"]) for r in staged] == [
+        ("2015MM01", 760.0, 8.3), ("2015MM02", 760.0, 8.3)]
+    # A rerun finds the landing finished and adds nothing.
+    odata.write_envelopes(pages, folder)
+    assert Landing(spark, folder).snapshots.count() == 2
 
 
 def test_text_after_the_json_is_invalid(spark):

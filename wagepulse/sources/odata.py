@@ -7,12 +7,12 @@ parsed with Spark's VARIANT functions, so JSON kinds stay exact: the text
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagepulse.spec import SERIES
+from wagepulse.session import written_once
+from wagepulse.sources.envelopes import OBSERVATIONS
+from wagepulse.spec import SERIES, SeriesSpec
 
 # Page rules in the order they are checked on each page.
 PAGE_RULES = ("invalid_json", "value_not_list", "row_not_object", "bad_next_link", "missing_page")
@@ -21,11 +21,13 @@ PAGE_RULES = ("invalid_json", "value_not_list", "row_not_object", "bad_next_link
 # each table's measures.
 COMMON_FIELDS = ("RegionS", "Periods")
 TABLE_FIELDS = {s.table_id: (*COMMON_FIELDS, *[m.field for m in s.measures]) for s in SERIES}
-
-
-def _kind_of(value: Column) -> Column:
-    schema = F.schema_of_variant(value)
-    return F.when(schema.startswith("OBJECT"), "object").when(schema.startswith("ARRAY"), "array").otherwise(schema)
+# Source field of each pinned dimension column.
+DIMENSION_FIELDS = {
+    "cao_sector": "CaoSector",
+    "sector_branches_sic2008": "SectorBranchesSIC2008",
+    "version": "Version",
+    "expenditure_categories": "ExpenditureCategories",
+}
 
 
 def _truthy(value: Column) -> Column:
@@ -202,27 +204,57 @@ def extract_typed_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_envelopes(pages: DataFrame, output_dir: str, source: str = "stat-office-odata") -> None:
-    """Land one envelope per accepted retrieval under ``output_dir``.
+def landed_rows(pages: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The accepted row objects of one series in the columns of its landed row table.
+
+    ``position`` counts rows in page, then list order. Codes must be JSON text,
+    else they are null. A measure that is neither a number, null nor absent
+    becomes NaN, which no valid range holds, so validation rejects the row.
+    """
+
+    def text(name: str) -> Column:
+        value = F.try_variant_get("row", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("row", f"$.{name}", "string"))
+
+    def number(name: str) -> Column:
+        value = F.try_variant_get("row", f"$.{name}", "variant")
+        given = value.isNotNull() & ~F.is_variant_null(value)
+        is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+        return F.when(given & is_number, F.try_variant_get("row", f"$.{name}", "double")).when(given, F.lit(float("nan")))
+
+    return accepted_items(pages.where(F.col("table_id") == spec.table_id)).select(
+        F.col("fetch_id").alias("snapshot_id"),
+        F.col("item").alias("position"),
+        F.coalesce(text("RegionS"), F.lit("")).alias("region_code"),
+        text("Periods").alias("periods"),
+        *[text(DIMENSION_FIELDS[column]).alias(column) for column, _ in spec.dimensions],
+        *[number(m.field).alias(m.raw) for m in spec.measures],
+    )
+
+
+def write_envelopes(pages: DataFrame, folder: str, source: str = "stat-office-odata") -> DataFrame:
+    """Land every accepted retrieval under ``folder`` as an envelope with its rows, and return all verdicts.
 
-    ``envelopes/`` holds one row per accepted fetch (source, table_id,
-    resource, retrieval time as ISO text, row count); ``rows/`` holds one JSON
-    line per row object with its 0-based place in page then list order.
-    Rejected retrievals write nothing.
+    The folder gets the form of the landing zone, so validation and staging
+    read it as they read other retrievals. A retrieval is dated by the first
+    landing of its last page. Rejected retrievals write nothing, and tables
+    that an earlier run finished are not written again.
     """
-    verdicts = ingest_odata_pages(pages).where("accepted")
-    retrieved = pages.groupBy("fetch_id").agg(F.min("landed_at").alias("retrieved"))
-    envelopes = verdicts.join(retrieved, "fetch_id").select(
+    verdicts = written_once(ingest_odata_pages(pages), f"{folder}/verdicts.parquet")
+    last_page = F.max(F.struct("page_no", -F.unix_micros("landed_at"), "landed_at"))
+    retrieved = pages.groupBy("fetch_id").agg(last_page["landed_at"].alias("landed_at"))
+    envelopes = verdicts.where("accepted").join(retrieved, "fetch_id").select(
         F.col("fetch_id").alias("snapshot_id"),
+        F.col("fetch_id").alias("run_id"),
         F.lit(source).alias("source"),
         "table_id",
-        F.lit("TypedDataSet").alias("resource"),
-        F.date_format("retrieved", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("retrieved_at_utc"),
+        F.lit(OBSERVATIONS).alias("resource"),
+        F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("retrieved_at_utc"),
         "row_count",
+        "landed_at",
     )
-    envelopes.write.mode("errorifexists").parquet(os.path.join(output_dir, "envelopes"))
-    accepted_items(pages).select(
-        F.col("fetch_id").alias("snapshot_id"),
-        F.col("item").alias("position"),
-        F.to_json("row").alias("row"),
-    ).write.mode("errorifexists").json(os.path.join(output_dir, "rows"))
+    for spec in SERIES:
+        written_once(landed_rows(pages, spec), f"{folder}/{spec.row_table}.parquet")
+    # Envelopes come last: until they exist, no reader sees rows of an unfinished landing.
+    written_once(envelopes, f"{folder}/snapshots.parquet")
+    return verdicts
