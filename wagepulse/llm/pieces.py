@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -19,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-WORDS_KEPT = 200_000
+WORDS_KEPT = 500_000
 PAIRS_KEPT = 250_000
+SPELLED = -1e6  # score of a character that only bytes can spell
 _WORD = re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
 
 
@@ -38,15 +40,28 @@ class PieceModel:
     merges: bool
     _words: dict[str, bytes] = field(default_factory=dict, repr=False)
     _pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
+    _edges: dict[str, tuple[list, list] | None] = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_words": {}, "_pairs": {}}
+        return self.__dict__ | {"_words": {}, "_pairs": {}, "_edges": {}}
 
     @cached_property
-    def endings(self) -> dict[str, float | None]:
-        """Every ending of a piece, with its score if it is a piece itself."""
-        endings: dict[str, float | None] = {piece[at:]: None for piece in self.scores for at in range(1, len(piece))}
-        return endings | self.scores
+    def beginnings(self) -> dict[str, list[tuple[str, float]] | None]:
+        """Every beginning of a piece, for the pieces that it ends with; these are listed on first use."""
+        return {piece[:at]: None for piece in self.scores for at in range(1, len(piece) + 1)} | {"": []}
+
+    def _pieces_at_end(self, beginning: str) -> list[tuple[str, float]]:
+        """The pieces that a beginning ends with, the longest first, and last a character that only bytes can spell."""
+        endings = [beginning[at:] for at in range(len(beginning))]
+        found = self.beginnings[beginning] = [(e, self.scores[e]) for e in endings if e in self.scores]
+        if beginning and endings[-1] not in self.scores:
+            found.append((endings[-1], SPELLED))
+        return found
+
+    @cached_property
+    def neighbours(self) -> set[str]:
+        """Every two characters that stand side by side in a piece; no piece crosses any other border."""
+        return {piece[at : at + 2] for piece in self.scores for at in range(len(piece) - 1)}
 
     @cached_property
     def table(self) -> list[bytes]:
@@ -58,14 +73,19 @@ class PieceModel:
             table[number] = bytes([value])
         return table
 
-    def merge(self, text: str) -> list[str]:
-        """Merge the best-scored neighbours, the leftmost of equals, until no pair forms a piece."""
+    def merge(self, text: str, steps: list[tuple[float, str, str]] | None = None) -> list[str]:
+        """Merge the best-scored neighbours, the leftmost of equals, until no pair forms a piece.
+
+        ``steps`` collects each merge's score and the first and last part after it.
+        """
         parts = list(text)
         none = -np.inf
         scores = [self.scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
         while scores and (best := max(scores)) > none:
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            if steps is not None:
+                steps.append((best, parts[0], parts[-1]))
             del scores[at]
             if at:
                 scores[at - 1] = self.scores.get(parts[at - 1] + parts[at], none)
@@ -73,36 +93,70 @@ class PieceModel:
                 scores[at] = self.scores.get(parts[at] + parts[at + 1], none)
         return parts
 
+    def _edge_parts(self, piece: str) -> tuple[list, list] | None:
+        """The parts that stand first, and those that stand last, while a piece is merged; None if it never forms.
+
+        Each part comes with the least score among the merges that lead to the next one.
+        """
+        if piece not in self._edges:
+            if len(self._edges) >= PAIRS_KEPT:
+                self._edges.clear()
+            steps: list[tuple[float, str, str]] = []
+            whole = len(self.merge(piece, steps)) == 1
+            sides: tuple[list, list] = ([], [])
+            for side, part, at in ((sides[0], piece[0], 1), (sides[1], piece[-1], 2)):
+                least = np.inf
+                for step in steps:
+                    least = min(least, step[0])
+                    if step[at] != part:
+                        side.append((part, least))
+                        part, least = step[at], np.inf
+                side.append((part, -np.inf))
+            self._edges[piece] = sides if whole else None
+        return self._edges[piece]
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging leaves two pieces as they are: no merge across their border ever comes first."""
+        left, right = self._edge_parts(before), self._edge_parts(piece)
+        if left is None or right is None:
+            return False
+        i = j = 0
+        while True:
+            (last, left_next), (first, right_next) = left[1][i], right[0][j]
+            across = self.scores.get(last + first)
+            if across is not None and across > left_next and across >= right_next:
+                return False
+            if i + 1 == len(left[1]) and j + 1 == len(right[0]):
+                return True
+            if left_next >= right_next:
+                i += 1
+            else:
+                j += 1
+
     def _may_follow(self, before: str, piece: str) -> bool:
         """Whether merging would leave the two pieces side by side; nothing stands before a word's first piece."""
-        known = self._pairs.get((before, piece))
-        if known is None:
-            if len(self._pairs) >= PAIRS_KEPT:
-                self._pairs.clear()
-            known = self._pairs[before, piece] = self.merge(before + piece) == [p for p in (before, piece) if p]
+        if len(self._pairs) >= PAIRS_KEPT:
+            self._pairs.clear()
+        known = self._stay_apart(before, piece) if before else self._edge_parts(piece) is not None
+        self._pairs[before, piece] = known
         return known
 
-    def _advance(self, word: str, end: int, forward: list[tuple[float, str]]) -> None:
-        """Add the best path to the word's first ``end`` characters: its score and last piece."""
-        best = (-np.inf, "")
-        options = []
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self.endings:
-                break
-            if (score := self.endings[piece]) is not None:
-                options.append((start, piece, score))
-        if not options or options[0][0] < end - 1:
-            options.insert(0, (end - 1, word[end - 1], -1e6))  # a character that only bytes can spell
-        for start, piece, score in reversed(options):
-            before, last = forward[start]
+    def _advance(self, character: str, forward: list[tuple[float, str, str]]) -> None:
+        """Add the best path to one more character: its score, its last piece, and the longest beginning that ends here."""
+        beginnings, pairs = self.beginnings, self._pairs
+        longest = forward[-1][2] + character
+        while longest not in beginnings:
+            longest = longest[1:]
+        best = (-np.inf, character)
+        for piece, score in beginnings[longest] or self._pieces_at_end(longest) or [(character, SPELLED)]:
+            before, last, _ = forward[-len(piece)]
             if not self.merges:
                 best = max(best, (before + score, piece))
-            elif self._may_follow(last, piece):
+            elif pairs.get((last, piece)) or ((last, piece) not in pairs and self._may_follow(last, piece)):
                 # Merging can leave one path only; all others score nothing.
                 best = (0.0, piece)
                 break
-        forward.append(best)
+        forward.append((*best, longest))
 
     def _numbers(self, pieces: list[str]) -> bytes:
         numbers: list[int] = []
@@ -111,27 +165,39 @@ class PieceModel:
                 numbers.append(self.ids[piece])
             else:
                 numbers += [self.bytes[value] for value in piece.encode()]
-        return np.array(numbers, dtype=np.int32).tobytes()
+        return array("i", numbers).tobytes()
+
+    def _segments(self, word: str) -> list[str]:
+        """Cut a word where no piece can cross."""
+        neighbours = self.neighbours
+        cuts = [at for at in range(1, len(word)) if word[at - 1 : at + 1] not in neighbours]
+        return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])] if cuts else [word]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words, given without the mark that opens each, sharing the scores of common beginnings."""
-        forward: list[tuple[float, str]] = [(0.0, "")]
-        previous = ""
-        for word in sorted(MARK + word for word in words):
-            if self.merges and word.startswith(MARK * 2):
+        parts: dict[str, list[str]] = {}
+        for word in words:
+            if self.merges and word.startswith(MARK):
                 # Runs of marks have pieces of equal score, whose merges depend on all that follows.
-                self._words[word[1:]] = self._numbers(self.merge(word))
-                continue
-            shared = len(os.path.commonprefix((previous, word)))
+                self._words[word] = self._numbers(self.merge(MARK + word))
+            else:
+                parts[word] = self._segments(MARK + word)
+        known: dict[str, bytes] = {}
+        forward = [(0.0, "", "")]
+        previous = ""
+        for segment in sorted({segment for segments in parts.values() for segment in segments}):
+            shared = len(os.path.commonprefix((previous, segment)))
             del forward[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                self._advance(word, end, forward)
-            pieces, end = [], len(word)
+            for character in segment[shared:]:
+                self._advance(character, forward)
+            pieces, end = [], len(segment)
             while end:
                 pieces.append(forward[end][1])
                 end -= len(pieces[-1])
-            self._words[word[1:]] = self._numbers(pieces[::-1])
-            previous = word
+            known[segment] = self._numbers(pieces[::-1])
+            previous = segment
+        for word, segments in parts.items():
+            self._words[word] = b"".join([known[segment] for segment in segments])
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Piece IDs of each text; null stays null."""
