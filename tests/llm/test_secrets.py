@@ -1,10 +1,12 @@
 """Secret spans against a plain scan with the patterns. All credentials are invented for the test."""
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from wagepulse.llm.queries import document_secrets
 from wagepulse.llm.secrets import checksum, mask_secrets, secret_spans
 
 ASSIGN = re.compile(
@@ -37,3 +39,15 @@ def test_issued_tokens_need_their_checksum(spark):
     assert [tuple(r) for r in mask_secrets(rows).orderBy("doc_id").collect()] == [
         (1, "x [secret] y", 12), (2, f"x {bad} y", 44), (3, None, None)
     ]
+
+
+def test_table_of_secrets_counts_each_kind(spark, tmp_path):
+    text = f"token=abcdef1 {'0af3' * 7} password: hunter22 AKIA{'Q7' * 9}"
+    rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in document_secrets(spark, str(tmp_path)).collect()}
+    joined = ",".join(":".join(map(str, span)) for span in plain(text))
+    assert [found[1][c] for c in ("n_assign", "n_access", "n_hex", "spans")] == [2, 1, 1, joined]
+    assert found[1]["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+    for empty in (2, 3):
+        assert [found[empty][c] for c in ("n_assign", "n_access", "n_hex", "spans")] == [0, 0, 0, ""]

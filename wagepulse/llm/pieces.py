@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 WORDS_KEPT = 500_000
+WORDS_LEARNT = 100_000  # at once
 PAIRS_KEPT = 250_000
 SPELLED = -1e6  # score of a character that only bytes can spell
 _WORD = re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
@@ -39,11 +40,12 @@ class PieceModel:
     bytes: list[int]
     merges: bool
     _words: dict[str, bytes] = field(default_factory=dict, repr=False)
+    _known: dict[str, bytes] = field(default_factory=dict, repr=False)
     _pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
     _edges: dict[str, tuple[list, list] | None] = field(default_factory=dict, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_words": {}, "_pairs": {}, "_edges": {}}
+        return self.__dict__ | {"_words": {}, "_known": {}, "_pairs": {}, "_edges": {}}
 
     @cached_property
     def beginnings(self) -> dict[str, list[tuple[str, float]] | None]:
@@ -182,11 +184,15 @@ class PieceModel:
                 self._words[word] = self._numbers(self.merge(MARK + word))
             else:
                 parts[word] = self._segments(MARK + word)
-        known: dict[str, bytes] = {}
+        known = self._known
         forward = [(0.0, "", "")]
         previous = ""
-        for segment in sorted({segment for segments in parts.values() for segment in segments}):
-            shared = len(os.path.commonprefix((previous, segment)))
+        for segment in sorted({segment for segments in parts.values() for segment in segments}.difference(known)):
+            shared = 0
+            for one, other in zip(previous, segment):
+                if one != other:
+                    break
+                shared += 1
             del forward[shared + 1 :]
             for character in segment[shared:]:
                 self._advance(character, forward)
@@ -208,12 +214,13 @@ class PieceModel:
             # Words are learnt for as many texts at once as the memory for words allows.
             if len(self._words) > WORDS_KEPT:
                 self._words.clear()
+                self._known.clear()
             new: set[str] = set()
             end = start
-            while end < len(split) and (end == start or len(new) < WORDS_KEPT):
-                new.update(split[end])
+            while end < len(split) and len(new) < WORDS_LEARNT:
+                new.update(set(split[end]).difference(self._words))
                 end += 1
-            self._learn(new.difference(self._words))
+            self._learn(new)
             lists += [b"".join(map(self._words.__getitem__, words)) for words in split[start:end]]
             start = end
         offsets = np.cumsum([0, *(len(numbers) // 4 for numbers in lists)]).astype(np.int32)
