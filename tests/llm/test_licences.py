@@ -36,5 +36,24 @@ def test_matches_direct_comparison(spark):
     assert len(got) >= 8
 
 
+def test_notices_inside_other_text(spark):
+    mit, filler = NOTICES["MIT"][1], "and so it goes on " * 400
+    texts = {
+        "Copyright (c) 2020 Jane Doe. All rights reserved.": {("All rights reserved", 1)},
+        "It was a long day. Released under the MIT License. Then we went home.": {("MIT", 1)},
+        f"{filler}Licensed under CC BY 4.0. {filler}All rights reserved. {filler}All rights reserved. {filler}": {("CC-BY-4.0", 1), ("All rights reserved", 2)},
+        f"{filler}{mit.replace('any person', 'anybody').replace(' to ', chr(10))} {filler}": {("MIT", 1)},
+        f"{filler}the rights of all are reserved, under the terms of this software {filler}": set(),
+    }
+    found = find_licences(spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)).collect()
+    for i, (text, licences) in enumerate(texts.items()):
+        assert {(row["licence"], row["notices"]) for row in found if row["doc_id"] == i} == licences, text[:80]
+
+
+def test_repeated_rows_add_to_the_count(spark):
+    rows = [(1, "All rights reserved.", "x")] * 2
+    assert [row["notices"] for row in find_licences(spark.createDataFrame(rows, SCHEMA)).collect()] == [2]
+
+
 def test_empty_table(spark):
     assert find_licences(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from math import ceil, floor
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Notices as they stand in files and at the end of texts, one paragraph each.
@@ -24,6 +24,7 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
@@ -51,43 +52,105 @@ def word_pairs(notice: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _pairs(passage: Column) -> Column:
-    """``word_pairs`` of a column."""
-    words = F.split(F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(passage), "[^a-z0-9]+", " ")), F.lit(" ")), " ")
-    return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, F.lit(2), F.size(words) - 1), lambda a, b: F.concat(a, F.lit(" "), b)))
+#: Words of notices that most texts hold too.
+COMMON = frozenset("a all and any are at by for from in is it may no not of on or that the this to under with work you your".split())
+
+
+def telling_words(notice: str, fewest: int) -> list[str]:
+    """Rare words of a notice, one of which stands in every text that shares ``fewest`` of its word pairs."""
+    pairs = [pair.split(" ") for pair in word_pairs(notice)]
+    words = sorted({word for pair in pairs for word in pair if word}, key=lambda w: (w in COMMON or w.isdigit(), -len(w), w))
+    for n in range(1, len(words) + 1):
+        if sum(bool({*words[:n]} & {*pair}) for pair in pairs) > len(pairs) - fewest:
+            return words[:n]
+    return words
+
+
+def _words(text: Column) -> Column:
+    """The words of a text, normalised as in ``word_pairs``."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), " ")
 
 
 def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, least: float = 0.8) -> DataFrame:
     """Licences named in each document: ``doc_id``, ``licence``, ``notices`` (how many) and ``dice`` (the best match).
 
-    Takes ``doc_id`` and ``text``; other columns are ignored. Every line is
-    compared, and every paragraph of several lines, as notices are often
-    wrapped. A passage counts for the notice it matches best, from ``least``
-    upwards; of equal matches, for the first licence by name. Only notices
-    whose size allows that match are candidates. Documents without a notice,
-    null and empty texts give no row. Repeated rows add to the count.
+    Takes ``doc_id`` and ``text``; other columns are ignored. A notice is a run
+    of words that matches a known one from ``least`` upwards. It may share its
+    line with other text and go on over line ends, but not over blank lines. Of
+    runs that overlap, the best match counts; of equal matches, the first
+    licence by name. Documents without a notice, null and empty texts give no
+    row. Repeated rows add to the count.
     """
-    spark = docs.sparkSession
-    # A passage of n pairs can only reach the least coefficient with a notice of a size between these bounds.
-    sizes = [
-        (n, licence, pairs)
-        for licence, texts in notices.items()
-        for pairs in map(word_pairs, texts)
-        for n in range(ceil(len(pairs) * least / (2 - least) - 1e-9), floor(len(pairs) * (2 - least) / least + 1e-9) + 1)
-    ]
-    known = spark.createDataFrame(sizes, "size int, licence string, notice array<string>")
+    known = []
+    for licence, texts in notices.items():
+        for text in texts:
+            pairs = word_pairs(text)
+            # A run that shares fewer pairs cannot reach the least coefficient, nor can a longer one.
+            fewest = ceil(len(pairs) * least / (2 - least) - 1e-9)
+            words = re.sub("[^a-z0-9]+", " ", text.lower()).split()
+            reach = ceil(len(words) * (2 - least) / least) + 1
+            known += [(word, licence, pairs, words[0], words[-1], fewest, reach) for word in telling_words(text, fewest)]
+    telling, widest = sorted({row[0] for row in known}), max(row[-1] for row in known)
+    schema = "word string, licence string, notice array<string>, head string, tail string, fewest int, reach int"
+    known = docs.sparkSession.createDataFrame(known, schema)
 
     text = F.col("text").cast("string")
-    lines = F.split(text, "\n")
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = docs.select(F.col("doc_id"), F.posexplode(F.concat(lines, paragraphs)).alias("passage_no", "passage"))
-    sized = passages.select("doc_id", "passage_no", _pairs(F.col("passage")).alias("pairs"))
-    dice = 2 * F.size(F.array_intersect("pairs", "notice")) / (F.size("pairs") + F.size("notice"))
+    passages = docs.where(F.arrays_overlap(_words(text), F.array(*map(F.lit, telling)))).select(
+        "doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(text, r"\n[ \t\r]*\n")).alias("passage_no", "passage")
+    )
+    words = F.col("words")
+
+    def around(at: Column) -> Column:
+        """The words near a telling word, and where both stand."""
+        start = F.greatest(at - widest, F.lit(1))
+        return F.struct(F.get(words, at - 1).alias("word"), start.alias("start"), (at - start + 1).alias("at"), F.slice(words, start, at - start + widest + 1).alias("near"))
+
+    places = F.filter(F.sequence(F.lit(1), F.size(words)), lambda at: F.get(words, at - 1).isin(telling))
+    places = passages.withColumn("words", _words(F.col("passage"))).select("doc_id", "row", "passage_no", F.inline(F.transform(places, around)))
+
+    # Each notice looks only as far as it can reach.
+    skipped = F.greatest(F.col("at") - F.col("reach") - 1, F.lit(0))
+    near = F.slice("near", skipped + 1, F.col("at") - skipped + F.col("reach"))
+    options = (
+        places.join(F.broadcast(known), "word")
+        .select("doc_id", "row", "passage_no", "licence", "notice", "head", "tail", "fewest", (F.col("start") + skipped).alias("start"), (F.col("at") - skipped).alias("at"), near.alias("near"))
+        .withColumn("pairs", F.zip_with(F.slice("near", F.lit(1), F.size("near") - 1), F.slice("near", F.lit(2), F.size("near")), lambda a, b: F.concat(a, F.lit(" "), b)))
+        .where(F.size(F.array_intersect("pairs", "notice")) + 2 >= F.col("fewest"))
+        .withColumn("held", F.transform("pairs", lambda pair: F.array_contains("notice", pair)))
+    )
+
+    # The best run starts and ends with a word of the notice's own border, or where shared pairs start and end.
+    def held(at: Column) -> Column:
+        return F.coalesce(F.get("held", at - 1), F.lit(False))
+
+    def word(at: Column | str) -> Column:
+        return F.get("near", (F.col(at) if isinstance(at, str) else at) - 1)
+
+    firsts = F.filter(F.sequence(F.lit(1), "at"), lambda i: (word(i) == F.col("head")) | (held(i) & ~held(i - 1)))
+    lasts = F.filter(F.sequence("at", F.size("near")), lambda i: (word(i) == F.col("tail")) | (held(i - 1) & ~held(i)))
+    inner = F.slice("pairs", F.col("first"), F.col("last") - F.col("first"))
+    common = F.size(F.array_intersect(inner, "notice")) + (word("first") == F.col("head")).cast("int") + (word("last") == F.col("tail")).cast("int")
     matches = (
-        sized.withColumn("size", F.size("pairs"))
-        .join(F.broadcast(known), "size")
-        .select("doc_id", "passage_no", "licence", dice.alias("dice"))
+        options.withColumn("first", F.explode(firsts))
+        .withColumn("last", F.explode(lasts))
+        .withColumn("dice", 2 * common / (F.size(F.array_distinct(inner)) + 2 + F.size("notice")))
         .where(F.col("dice") >= least)
+        .select("doc_id", "row", "passage_no", "licence", "dice", (F.col("start") + F.col("first")).alias("begins"), (F.col("start") + F.col("last")).alias("ends"))
     )
-    best = matches.groupBy("doc_id", "passage_no").agg(F.max("dice").alias("dice"), F.min_by("licence", F.struct(-F.col("dice"), "licence")).alias("licence"))
+
+    # Matches that overlap, directly or through others, form a cluster; in it the best are taken first.
+    earlier = Window.partitionBy("row", "passage_no").orderBy("begins", "ends", "licence", "dice")
+    apart = F.coalesce(F.col("begins") > F.max("ends").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    clusters = (
+        matches.withColumn("apart", apart.cast("int"))
+        .withColumn("cluster", F.sum("apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "passage_no", "cluster")
+        .agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_set(F.struct((-F.col("dice")).alias("rank"), "licence", (F.col("ends") - F.col("begins")).alias("length"), "begins", "ends", "dice"))).alias("found"))
+    )
+
+    def take(taken: Column, match: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["begins"] <= match["ends"]) & (match["begins"] <= other["ends"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(match)))
+
+    best = clusters.select("doc_id", F.inline(F.aggregate("found", F.slice("found", 1, 0), take)))
     return best.groupBy("doc_id", "licence").agg(F.count("*").alias("notices"), F.max("dice").alias("dice"))
