@@ -50,6 +50,27 @@ def test_notices_inside_other_text(spark):
         assert {(row["licence"], row["notices"]) for row in found if row["doc_id"] == i} == licences, text[:80]
 
 
+def test_close_licences_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as"
+           " published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        gnu.format("General", "2"): "GPL-2.0",
+        gnu.format("General", "3"): "GPL-3.0",
+        gnu.format("Affero General", "3"): "AGPL-3.0",
+        gnu.format("Lesser General", "2.1").replace("program", "library"): "LGPL-2.1",
+        gnu.format("General", "2").replace("program", "library"): "GPL-2.0",
+        gnu.format("General", "1"): None,
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-SA 2.5.": None,
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "MPL-2.0",
+        NOTICES["Apache-2.0"][1].replace("Apache", "Educational Community").replace("apache", "example"): None,
+    }
+    texts |= {text: licence for licence, notices in NOTICES.items() for text in notices}
+    found = find_licences(spark.createDataFrame([(i, text, "x") for i, text in enumerate(texts)], SCHEMA)).collect()
+    assert {row["doc_id"]: row["licence"] for row in found} == {i: licence for i, licence in enumerate(texts.values()) if licence}
+    assert len(found) == len(texts) - 3
+
+
 def test_repeated_rows_add_to_the_count(spark):
     rows = [(1, "All rights reserved.", "x")] * 2
     assert [row["notices"] for row in find_licences(spark.createDataFrame(rows, SCHEMA)).collect()] == [2]

@@ -8,7 +8,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Notices as they stand in files and at the end of texts, one paragraph each.
+# Notices as they stand in files and at the end of texts, one paragraph each. Licences that are not listed give no match.
 NOTICES = {
     "All rights reserved": ["All rights reserved."],
     "Apache-2.0": [
@@ -18,20 +18,37 @@ NOTICES = {
     ],
     "BSD": [
         "Released under the BSD License.",
+        "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met:",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Licensed under the BSD 3-Clause License."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "CC0-1.0": [
+        "Released under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
+        " this work under CC0 1.0.",
+    ],
+    "CDDL-1.0": [
+        "The contents of this file are subject to the terms of the Common Development and Distribution License (the"
+        ' "License"). You may not use this file except in compliance with the License.',
+    ],
+    "EPL-1.0": [
+        "made available under the terms of the Eclipse Public License v1.0",
+        "made available under the terms of the Eclipse Public License, version 1.0",
+    ],
+    "EPL-2.0": [
+        "made available under the terms of the Eclipse Public License v2.0",
+        "made available under the terms of the Eclipse Public License, version 2.0",
+    ],
+    "GFDL-1.3": [
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+        " Documentation License, Version 1.3 or any later version published by the Free Software Foundation",
     ],
     "ISC": [
+        "Released under the ISC License.",
+        "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
         " granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
@@ -42,8 +59,65 @@ NOTICES = {
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
         " Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
         " conditions:",
+        "Licensed under the MIT License.",
+    ],
+    "MPL-1.1": [
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not'
+        " use this file except in compliance with the License.",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
+        " alter it and redistribute it freely, subject to the following restrictions:",
     ],
 }
+for _licence, _name, _version in [
+    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+]:
+    _terms = f"you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    NOTICES[_licence] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"Licensed under the GNU {_name} Public License v{_version}.",
+        f"This program is free software: {_terms} as published by the Free Software Foundation, either version {_version}"
+        " of the License, or (at your option) any later version.",
+        f"This program is free software: {_terms} version {_version} as published by the Free Software Foundation.",
+    ]
+for _code, _name in [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _reach in ("3.0", "Unported"), ("4.0", "International"):
+        _old = _name.replace("NoDerivatives", "NoDerivs") if _version == "3.0" else _name
+        NOTICES[f"CC-{_code}-{_version}"] = [
+            f"Licensed under CC {_code} {_version}.",
+            f"This work is licensed under a Creative Commons {_old} {_version} {_reach} License.",
+        ]
+
+#: Names that a run must hold if the notice does.
+NAMES = frozenset("apache boost bsd cc0 eclipse gnu isc mit mozilla".split())
+#: Words and word pairs that tell licences of one name apart: a run must hold those of the notice and no others.
+VARIANTS = frozenset("affero lesser nc nd sa noncommercial commercial noderivatives noderivs derivatives sharealike alike".split()) | {"gnu library", "gnu free"}
+
+
+def marks(notice: str) -> tuple[list[str], list[str]]:
+    """What a run must hold to name the notice's licence and version, and what it must not hold."""
+    pairs = word_pairs(notice)
+    held = {word for pair in pairs for word in pair.split(" ")} | {*pairs}
+    numbers = {word for word in held if re.fullmatch("v?[1-9][0-9]*", word)}
+    return sorted(held & (NAMES | VARIANTS) | numbers), sorted(VARIANTS - held)
 
 
 def word_pairs(notice: str) -> list[str]:
@@ -78,7 +152,8 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
     of words that matches a known one from ``least`` upwards. It may share its
     line with other text and go on over line ends, but not over blank lines. Of
     runs that overlap, the best match counts; of equal matches, the first
-    licence by name. Documents without a notice, null and empty texts give no
+    licence by name. Version numbers and the words in ``NAMES`` and ``VARIANTS``
+    must agree, so a notice never counts for a neighbouring licence. Documents without a notice, null and empty texts give no
     row. Repeated rows add to the count.
     """
     known = []
@@ -89,9 +164,9 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
             fewest = ceil(len(pairs) * least / (2 - least) - 1e-9)
             words = re.sub("[^a-z0-9]+", " ", text.lower()).split()
             reach = ceil(len(words) * (2 - least) / least) + 1
-            known += [(word, licence, pairs, words[0], words[-1], fewest, reach) for word in telling_words(text, fewest)]
-    telling, widest = sorted({row[0] for row in known}), max(row[-1] for row in known)
-    schema = "word string, licence string, notice array<string>, head string, tail string, fewest int, reach int"
+            known += [(word, licence, pairs, words[0], words[-1], fewest, reach, *marks(text)) for word in telling_words(text, fewest)]
+    telling, widest = sorted({row[0] for row in known}), max(row[6] for row in known)
+    schema = "word string, licence string, notice array<string>, head string, tail string, fewest int, reach int, needed array<string>, barred array<string>"
     known = docs.sparkSession.createDataFrame(known, schema)
 
     text = F.col("text").cast("string")
@@ -113,7 +188,7 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
     near = F.slice("near", skipped + 1, F.col("at") - skipped + F.col("reach"))
     options = (
         places.join(F.broadcast(known), "word")
-        .select("doc_id", "row", "passage_no", "licence", "notice", "head", "tail", "fewest", (F.col("start") + skipped).alias("start"), (F.col("at") - skipped).alias("at"), near.alias("near"))
+        .select("doc_id", "row", "passage_no", "licence", "notice", "head", "tail", "fewest", "needed", "barred", (F.col("start") + skipped).alias("start"), (F.col("at") - skipped).alias("at"), near.alias("near"))
         .withColumn("pairs", F.zip_with(F.slice("near", F.lit(1), F.size("near") - 1), F.slice("near", F.lit(2), F.size("near")), lambda a, b: F.concat(a, F.lit(" "), b)))
         .where(F.size(F.array_intersect("pairs", "notice")) + 2 >= F.col("fewest"))
         .withColumn("held", F.transform("pairs", lambda pair: F.array_contains("notice", pair)))
@@ -135,6 +210,8 @@ def find_licences(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, leas
         .withColumn("last", F.explode(lasts))
         .withColumn("dice", 2 * common / (F.size(F.array_distinct(inner)) + 2 + F.size("notice")))
         .where(F.col("dice") >= least)
+        .withColumn("run", F.concat(F.slice("near", F.col("first"), F.col("last") - F.col("first") + 1), inner))
+        .where((F.size(F.array_except("needed", "run")) == 0) & ~F.arrays_overlap("barred", "run"))
         .select("doc_id", "row", "passage_no", "licence", "dice", (F.col("start") + F.col("first")).alias("begins"), (F.col("start") + F.col("last")).alias("ends"))
     )
 
