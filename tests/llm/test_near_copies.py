@@ -61,5 +61,12 @@ def test_keeps_one_of_each_group_and_rows_without_id(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted([rows[1], rows[2], rows[3]], key=repr)
 
 
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    one, two = "one two three four five six seven", "eight nine ten eleven twelve thirteen"
+    rows = [(1, one, "x"), (5, one, "x"), (5, two, "x"), (5, two, "x"), (7, two.upper(), "x"), (None, one, "x")]
+    kept = drop_near_copies(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=repr) == [(1, one, "x"), (5, two, "x"), (None, one, "x")]
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -232,6 +232,23 @@ def near_copy_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest ``doc_id``, with all its columns."""
-    gone = near_copy_groups(docs, run, percent).where("not kept").select(F.col("doc_id").alias("_copy_id"))
-    return docs.join(gone, docs["doc_id"] == gone["_copy_id"], "left_anti")
+    """Keep one document of each group of near copies, the one with the smallest ``doc_id``, with all its columns.
+
+    Rows that share a ``doc_id`` are documents of their own. Rows without
+    ``doc_id`` are kept.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    shared = docs.where(doc_id.isNotNull()).groupBy(doc_id).count().where("count > 1")
+    if shared.isEmpty():
+        return _drop_by(docs, "doc_id", run, percent)
+    # Row numbers in the order of doc_id stand in for it; written down, they stay the same in every later step.
+    order = docs.withColumn("_tie", F.monotonically_increasing_id()).orderBy(doc_id, F.xxhash64(F.col("text").cast("string")), "_tie")
+    numbered = order.drop("_tie").withColumn("_row", F.when(doc_id.isNotNull(), F.monotonically_increasing_id()))
+    return _drop_by(staged(numbered, "numbered-rows"), "_row", run, percent).drop("_row")
+
+
+def _drop_by(docs: DataFrame, key: str, run: int, percent: int) -> DataFrame:
+    """Keep the row with the smallest ``key`` of each group of near copies."""
+    groups = near_copy_groups(docs.select(F.col(key).alias("doc_id"), "text"), run, percent)
+    gone = groups.where("not kept").select(F.col("doc_id").alias("_copy_id"))
+    return docs.join(gone, docs[key] == gone["_copy_id"], "left_anti")
