@@ -22,6 +22,16 @@ def test_held_out_accuracy(spark):
     assert kept.columns == docs.columns and 580 < kept.count() < 605
 
 
+def test_each_row_is_judged_by_its_own_text(spark):
+    rng = random.Random(3)
+    rows = [(i, made_up(rng, i % 2 > 0)) for i in range(400)]
+    good, bad = made_up(rng, True), made_up(rng, False)
+    odd = [(None, good), (None, bad), (1000, good), (1000, bad)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    kept = keep_quality(spark.createDataFrame(rows + odd, "doc_id long, text string"), labels)
+    assert sorted(map(tuple, kept.where("doc_id is null or doc_id = 1000").collect()), key=repr) == [(1000, good), (None, good)]
+
+
 def test_without_labels_all_stay(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -72,13 +72,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         table = statistics(*utf8(batch.column("text")))
         values = pa.FixedSizeListArray.from_arrays(pa.array(table.ravel()), FEATURES).cast(pa.list_(pa.float64()))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], ["doc_id", "features"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), values], ["doc_id", "text_hash", "features"])
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features`` (array of double) of every text; null reads as empty."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_measure, "doc_id long, features array<double>")
+    """``doc_id``, ``text_hash`` and ``features`` (array of double) of every text; null reads as empty."""
+    text = F.col("text").cast("string")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    return docs.mapInArrow(_measure, "doc_id long, text_hash long, features array<double>")
 
 
 @dataclass
@@ -143,6 +144,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     are fitted. Null and empty texts get a score like any other. Repeated rows
     are scored alike.
     """
+    return _scores(docs, labels, max_labelled).select("doc_id", "score")
+
+
+def _scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> DataFrame:
+    """``score_quality`` with the ``text_hash`` of each row."""
     features = staged(document_features(docs), "features")
     marked = labels.where("quality in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")
@@ -164,11 +170,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     def score(values: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.stack(values.to_numpy())))
 
-    return features.select("doc_id", score("features").alias("score"))
+    return features.select("doc_id", "text_hash", score("features").alias("score"))
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns. Rows without ``doc_id`` go."""
-    good = score_quality(docs, labels).where(F.col("score") >= least)
-    good = good.select(F.col("doc_id").alias("_good_id"))
-    return docs.join(good, docs["doc_id"] == good["_good_id"], "left_semi")
+    """The documents that score at least ``least``, with all their columns. Each row is judged by its own text."""
+    good = _scores(docs, labels).where(F.col("score") >= least)
+    good = good.select(F.col("doc_id").alias("_good_id"), F.col("text_hash").alias("_good_text"))
+    same_text = F.xxhash64(docs["text"].cast("string")) == good["_good_text"]
+    return docs.join(good, docs["doc_id"].cast("long").eqNullSafe(good["_good_id"]) & same_text, "left_semi")
