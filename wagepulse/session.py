@@ -69,7 +69,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
-def _stored(spark: SparkSession, path: str):
+def stored(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path in its form."""
     context = spark.sparkContext
     target = context._jvm.org.apache.hadoop.fs.Path(path)
@@ -78,13 +78,13 @@ def _stored(spark: SparkSession, path: str):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark reads."""
-    store, target = _stored(spark, path)
+    store, target = stored(spark, path)
     return store.exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, in any store that Spark reads."""
-    store, target = _stored(spark, path)
+    store, target = stored(spark, path)
     return store.getFileStatus(target).isDirectory()
 
 
@@ -99,8 +99,8 @@ def written_once(df: DataFrame, path: str) -> DataFrame:
         parent, name = os.path.split(path)
         own = os.path.join(parent, f"_{name}-{uuid.uuid4().hex}")
         df.write.parquet(own)
-        store, target = _stored(spark, path)
-        _, source = _stored(spark, own)
+        store, target = stored(spark, path)
+        _, source = stored(spark, own)
         if store.exists(target) or not store.rename(source, target):
             store.delete(source, True)
     return spark.read.schema(df.schema).parquet(path)
