@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wagepulse.llm.exact_search import exact_top_k
 from wagepulse.llm.licences import find_licences
+from wagepulse.llm.manifest import field_digest, manifest
 from wagepulse.llm.mixing import mix_sources
 from wagepulse.llm.near_copies import near_copy_groups
 from wagepulse.llm.neighbour_search import nearest_vectors
@@ -95,3 +96,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of longest-match tokens of every document."""
     return _table(spark, folder, "documents").select("doc_id", token_count(F.col("text"), load_pieces().ids).alias("n_tokens"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash tree over all documents by source, and whether a fifth of them, sent in lower case, still verify."""
+
+    def leaf(text: Column) -> Column:
+        return field_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    sent = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, leaf(F.translate("text", letters, letters.lower())))
+    proved = manifest(_table(spark, folder, "documents"), F.col("source"), leaf(F.col("text")), sent)
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import atexit
+import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from wagepulse.session import work_dir
+from wagepulse.session import stored, work_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_written: list[tuple[SparkSession, str]] = []
+_written: dict[str, tuple] = {}
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -20,7 +21,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     step at hand. The shuffle files of the step go as soon as it is written.
     """
     spark = df.sparkSession
-    path = work_dir(spark, f"corpus-steps/{name}-{uuid.uuid4().hex}")
+    folder = f"{name}-{uuid.uuid4().hex}"
+    path = work_dir(spark, f"corpus-steps/{folder}")
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:
@@ -30,19 +32,24 @@ def staged(df: DataFrame, name: str) -> DataFrame:
             spark.conf.unset(_CLEANUP)
         else:
             spark.conf.set(_CLEANUP, before)
-    _written.append((spark, path))
+    # The store outlives the session, so tables can be deleted after it has stopped.
+    _written[folder] = stored(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete the tables that ``staged`` wrote and ``df`` reads; nothing may read them afterwards."""
+    for folder in {os.path.basename(os.path.dirname(file)) for file in df.inputFiles()}:
+        if folder in _written:
+            store, path = _written.pop(folder)
+            store.delete(path, True)
+
+
 def drop_staged() -> None:
-    """Delete the tables that ``staged`` wrote in this process; results that read them end with them."""
+    """Delete all tables that ``staged`` wrote in this process; results that read them end with them."""
     while _written:
-        spark, path = _written.pop()
-        context = spark.sparkContext
-        if context._jsc is None:
-            continue
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        _, (store, path) = _written.popitem()
+        store.delete(path, True)
 
 
 atexit.register(drop_staged)
