@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wagepulse.llm.clustering import cluster_vectors
 from wagepulse.llm.exact_search import exact_top_k
 from wagepulse.llm.licences import find_licences
 from wagepulse.llm.manifest import field_digest, manifest
@@ -110,3 +111,15 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional vectors, with how far each vector, cluster and the whole table are off."""
+    finite = "size(embedding) = 64 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) <> double('infinity'))"
+    vectors = _table(spark, folder, "embeddings").where(finite)
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    clusters = cluster_vectors(whole, k=8, rounds=10, seed=3)
+    inertia = clusters.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clusters.join(inertia, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
