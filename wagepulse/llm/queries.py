@@ -12,6 +12,7 @@ from wagepulse.llm.manifest import field_digest, manifest
 from wagepulse.llm.mixing import mix_sources
 from wagepulse.llm.near_copies import near_copy_groups
 from wagepulse.llm.neighbour_search import nearest_vectors
+from wagepulse.llm.overlap_join import overlap_groups
 from wagepulse.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from wagepulse.llm.quality import score_quality
 from wagepulse.llm.repeated_passages import remove_repeated_passages
@@ -123,3 +124,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
     inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))))
     digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return clusters.join(inertia, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of each document among those that share four fifths of their five-word runs."""
+    return overlap_groups(_table(spark, folder, "documents"))
