@@ -48,9 +48,10 @@ def copies_of_copies(rng, vocabulary):
     return rows
 
 
-@pytest.mark.parametrize("seed, block", [(1, 1 << 20), (2, 900)])
-def test_matches_all_pairs(spark, monkeypatch, seed, block):
+@pytest.mark.parametrize("seed, block, short", [(1, 1 << 20, 16), (2, 900, 3), (3, 1 << 20, 0)])
+def test_matches_all_pairs(spark, monkeypatch, seed, block, short):
     monkeypatch.setattr(overlap_join, "BLOCK_RUNS", block)
+    monkeypatch.setattr(overlap_join, "SHORT", short)
     rng = random.Random(seed)
     odd = [(1, None, "a", 1), (2, "", None, 1), (3, "Word", "x", 1), (4, " word\n", "x", 1), (5, "\t \n", "x", None), (6, "long " * 30_000, "x", 1), (7, "LONG " * 40_000, "x", 1)]
     rows = odd + copies_of_copies(rng, [f"w{i}" for i in range(400)] + ["Über"])

@@ -1,12 +1,12 @@
 """Join of documents whose sets of word runs overlap enough: a blocked product of the document-by-run matrix.
 
 The matrix has a row per distinct set and a column per word run. Two sets that
-overlap by ``percent`` of their union share one of their rarest runs, so only a
+overlap by ``percent`` of their union share some of their rarest runs, so only a
 size-derived beginning of each row, rarest runs first, is dealt out by column.
-Rows that meet in a column are multiplied with the column's central row, in
-blocks of bounded size, and products below the bound for their sizes are
-discarded. What is left open in a column is settled by the runs in which its
-rows differ from the central one.
+Short columns add up how often two rows meet; pairs that meet less often than
+their sizes ask for are discarded. A long column is multiplied with its central
+row only, and what stays open in it is settled by the runs in which its rows
+differ from that one. Whole products are taken in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,14 +23,16 @@ from wagepulse.llm.near_copies import sharing_changes, word_sets
 from wagepulse.llm.staged import discard, staged
 from wagepulse.llm.words import blocks, mix64, utf8
 
-COUNTERS = 1 << 16
+COUNTER_BITS = 18
 BLOCK_RUNS = 1 << 20
+MEETINGS = 4  # columns that a similar pair shares at least, unless its sets are smaller
+SHORT = 16  # rows of a column whose pairs are counted one by one
 _OTHER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _counter(runs: np.ndarray) -> np.ndarray:
     """The counter that a run shares with others of equal leading bits."""
-    return (runs >> np.uint64(48)).astype(np.int64)
+    return (runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
 def _digests(sets: list[np.ndarray]) -> dict[str, np.ndarray]:
@@ -45,10 +47,10 @@ def _measure(run: int):
     """Size and digests of every set; each task adds one row with its count of runs."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, dtype=np.int64)
+        counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for batch in blocks(batches):
             sets = word_sets(*utf8(batch.column("text")), run)
-            counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS)
+            counts += np.bincount(_counter(np.concatenate(sets)), minlength=1 << COUNTER_BITS)
             sizes = pa.array([len(s) for s in sets], pa.int64())
             none = pa.nulls(len(sets), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "size": sizes} | _digests(sets) | {"counts": none})
@@ -59,15 +61,15 @@ def _measure(run: int):
 
 
 def _rare_first(run: int, counts: np.ndarray, percent: int | None = None):
-    """Every set's runs, the rarest first; with ``percent``, only those that a similar set must share one of."""
+    """Every set's runs, the rarest first; with ``percent``, only those of which a similar set shares ``MEETINGS``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = word_sets(*utf8(batch.column("text")), run)
             digests = _digests(sets)
             for at, s in enumerate(sets):
-                needed = len(s) if percent is None else len(s) - (len(s) * percent + 99) // 100 + 1
-                sets[at] = s[np.argsort(counts[_counter(s)], kind="stable")][: needed if len(s) else 0]
+                needed = len(s) if percent is None else len(s) - (len(s) * percent + 99) // 100 + MEETINGS
+                sets[at] = s[np.argsort(counts[_counter(s)], kind="stable")][:needed]
             offsets = pa.array(np.cumsum([0, *map(len, sets)]).astype(np.int32))
             runs = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_pydict(digests | {"runs": runs})
@@ -128,6 +130,27 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("block").cogroup(central.groupBy("block")).applyInArrow(_multiply(percent), "a long, b long")
 
 
+def _meeting(short: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows that meet in as many short columns as their sizes ask for."""
+    a, b = short.alias("a"), short.alias("b")
+    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+    similar_size = smaller * 100 >= larger * percent
+    together = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.node") < F.col("b.node")) & similar_size)
+    together = together.select(F.col("a.node").alias("centre"), F.col("b.node").alias("node"), larger.alias("larger"))
+    counted = together.groupBy("centre", "node", "larger").agg(F.count("*").alias("meetings"))
+    return counted.where(F.col("meetings") >= F.least(F.lit(MEETINGS), F.ceil(F.col("larger") * percent / 100))).select("centre", "node")
+
+
+def _with_central_row(long: DataFrame) -> DataFrame:
+    """Add each column's ``centre``: the row that meets the most others in all its columns.
+
+    Of a group of near copies that is one that was changed little, and the same one in most columns.
+    """
+    company = long.groupBy("node").agg(F.sum("rows").alias("company"))
+    central = long.join(company, "node").groupBy("run").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
+    return staged(long.join(central, "run").select("run", "node", "centre"), "long-columns")
+
+
 def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of ``run``-word runs overlap by ``percent`` of their union, and group what is linked.
 
@@ -145,7 +168,7 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
     measured = staged(docs.mapInArrow(_measure(run), "doc_id long, size long, one long, two long, counts array<long>"), "sizes")
     # The counters order runs by how common they are; their number is fixed.
     summed = measured.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n"))
-    counts = np.zeros(COUNTERS, dtype=np.int64)
+    counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     for at, n in summed.collect():
         counts[at] = n
 
@@ -159,24 +182,22 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
     runs = known.mapInArrow(_rare_first(run, counts, percent), "one long, two long, runs array<long>")
     entries = staged(runs.select("one", "two", F.explode("runs").alias("run")), "matrix")
     columns = entries.groupBy("run").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("run")
-    met = staged(entries.join(columns, "run").distinct().join(sets, ["one", "two"]).select("run", "node"), "columns")
+    met = entries.join(columns, "run").distinct().join(sets, ["one", "two"]).select("run", "node", "size")
+    met = staged(met.join(met.groupBy("run").agg(F.count("*").alias("rows")), "run"), "columns")
     discard(entries)
 
-    # A column's central row is the one that meets the most others: of a group
-    # of near copies one that was changed little, and the same in most columns.
-    company = met.join(met.groupBy("run").count(), "run").groupBy("node").agg(F.sum("count").alias("company"))
-    central = met.join(company, "node").groupBy("run").agg(F.max_by("node", F.struct("company", "node")).alias("centre"))
-    met = staged(met.join(central, "run"), "centred-columns")
-    wanted = sets.join(met.select("node").distinct(), "node")
+    short, long = met.where(F.col("rows") <= SHORT), _with_central_row(met.where(F.col("rows") > SHORT))
+    pairs = staged(_meeting(short, percent).union(long.where("node <> centre").select("centre", "node")), "candidates")
+    wanted = pairs.select("node").union(pairs.select("centre")).distinct().join(sets, "node")
     texts = known.join(wanted.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
     whole = texts.mapInArrow(_rare_first(run, counts), "one long, two long, runs array<long>")
     whole = staged(whole.join(wanted, ["one", "two"]).select("node", "size", "runs"), "runs")
 
-    roots = components(overlapping(met.where("node <> centre").select("centre", "node"), whole, percent))
-    placed = met.join(roots, "node", "left").select("run", "node", "centre", F.coalesce("root", "node").alias("root"))
-    mixed = placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-    unsettled = placed.join(mixed.where("low <> high and n > 2").select("run"), "run").select("centre", F.col("node").alias("doc_id"), "root")
-    candidates = sharing_changes(unsettled.distinct(), whole.withColumnRenamed("node", "doc_id"), percent)
+    roots = components(overlapping(pairs, whole, percent))
+    placed = long.join(roots, "node", "left").select("run", "node", "centre", F.coalesce("root", "node").alias("root"))
+    mixed = placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
+    unsettled = placed.join(mixed, "run").select("centre", F.col("node").alias("doc_id"), "root").distinct()
+    candidates = sharing_changes(unsettled, whole.withColumnRenamed("node", "doc_id"), percent)
     late = staged(overlapping(candidates.toDF("centre", "node"), whole, percent), "late-links")
     if not late.isEmpty():
         roots = components(roots.union(late))
