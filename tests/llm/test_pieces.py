@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wagepulse.llm.pieces import PieceModel, add_pieces, decode_pieces, load_pieces, marked_words
+from wagepulse.llm.queries import document_pieces
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +57,27 @@ def test_scores_decide_without_merges():
 def test_marked_words():
     assert marked_words("a b") == ["a", "b"] and marked_words("a ") == ["a", ""]
     assert marked_words(" a  b") == ["▁a", "▁b"]
+
+
+def test_long_runs_of_spaces_and_long_words():
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    model = load_pieces()
+    odd = [" " * 100_003 + "end", "  " + "abcdefghi" * 9_000, "x" * 50_000, "a " * 300_000]
+    encoded = model.encode(odd)
+    assert encoded.to_pylist() == [library.encode(text) for text in odd]
+    assert model.decode(encoded).to_pylist() == odd
+
+
+def test_query_encodes_once_and_keeps_every_row(spark, tmp_path):
+    rows = [(1, "Some text", "x"), (1, "Some text", "x"), (2, None, "x"), (3, "", None), (None, " a ", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.limit(0).write.parquet(f"{tmp_path}/empty/documents.parquet")
+    result = document_pieces(spark, str(tmp_path))
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("both(text") == 1
+    got = result.collect()
+    assert sorted(((r.doc_id, r.decoded) for r in got), key=repr) == sorted(((i, t) for i, t, _ in rows), key=repr)
+    assert all(r.n_pieces == (None if r.piece_ids is None else len(r.piece_ids)) for r in got)
+    assert document_pieces(spark, f"{tmp_path}/empty").count() == 0

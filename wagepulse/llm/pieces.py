@@ -13,15 +13,19 @@ import re
 from array import array
 from dataclasses import dataclass, field
 from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-WORDS_KEPT = 500_000
-WORDS_LEARNT = 100_000  # at once
+PART_CHARACTERS = 1 << 20  # of texts that are split into words at once
+CACHE_BYTES = 64 << 20  # of encoded words that are kept for later texts
+ENTRY_BYTES = 200  # that a cached word takes besides its characters and IDs
 PAIRS_KEPT = 250_000
 SPELLED = -1e6  # score of a character that only bytes can spell
 _WORD = re.compile(f"{MARK}({MARK}*[^{MARK}]*)")
@@ -43,9 +47,10 @@ class PieceModel:
     _known: dict[str, bytes] = field(default_factory=dict, repr=False)
     _pairs: dict[tuple[str, str], bool] = field(default_factory=dict, repr=False)
     _edges: dict[str, tuple[list, list] | None] = field(default_factory=dict, repr=False)
+    _cached: int = field(default=0, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_words": {}, "_known": {}, "_pairs": {}, "_edges": {}}
+        return self.__dict__ | {"_words": {}, "_known": {}, "_pairs": {}, "_edges": {}, "_cached": 0}
 
     @cached_property
     def beginnings(self) -> dict[str, list[tuple[str, float]] | None]:
@@ -66,34 +71,45 @@ class PieceModel:
         return {piece[at : at + 2] for piece in self.scores for at in range(len(piece) - 1)}
 
     @cached_property
-    def table(self) -> list[bytes]:
+    def table(self) -> pa.Array:
         """The bytes that each ID stands for."""
         table = [b""] * (max(*self.ids.values(), *self.bytes) + 1)
         for piece, number in self.ids.items():
             table[number] = piece.replace(MARK, " ").encode()
         for value, number in enumerate(self.bytes):
             table[number] = bytes([value])
-        return table
+        return pa.array(table, pa.large_binary())
 
     def merge(self, text: str, steps: list[tuple[float, str, str]] | None = None) -> list[str]:
         """Merge the best-scored neighbours, the leftmost of equals, until no pair forms a piece.
 
         ``steps`` collects each merge's score and the first and last part after it.
         """
-        parts = list(text)
-        none = -np.inf
-        scores = [self.scores.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > none:
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        parts: list[str | None] = list(text)
+        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
+        last = len(parts) - 1
+        scores = self.scores
+        pairs = [(-scores[a + b], at, a, b) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
+        heapify(pairs)
+        while pairs:
+            score, at, a, b = heappop(pairs)
+            other = after[at]
+            if parts[at] != a or other > last or parts[other] != b:
+                continue  # one of the two has been merged since
+            whole = parts[at] = a + b
+            parts[other] = None
+            after[at] = after[other]
+            if other == last:
+                last = at
+            else:
+                before[after[at]] = at
+                if whole + parts[after[at]] in scores:
+                    heappush(pairs, (-scores[whole + parts[after[at]]], at, whole, parts[after[at]]))
+            if at and parts[before[at]] + whole in scores:
+                heappush(pairs, (-scores[parts[before[at]] + whole], before[at], parts[before[at]], whole))
             if steps is not None:
-                steps.append((best, parts[0], parts[-1]))
-            del scores[at]
-            if at:
-                scores[at - 1] = self.scores.get(parts[at - 1] + parts[at], none)
-            if at < len(scores):
-                scores[at] = self.scores.get(parts[at] + parts[at + 1], none)
-        return parts
+                steps.append((-score, parts[0], parts[last]))
+        return [part for part in parts if part is not None]
 
     def _edge_parts(self, piece: str) -> tuple[list, list] | None:
         """The parts that stand first, and those that stand last, while a piece is merged; None if it never forms.
@@ -204,35 +220,37 @@ class PieceModel:
             previous = segment
         for word, segments in parts.items():
             self._words[word] = b"".join([known[segment] for segment in segments])
+        self._cached += sum(2 * (len(word) + len(self._words[word]) + ENTRY_BYTES) for word in words)
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """Piece IDs of each text; null stays null."""
-        split = [marked_words(text or "") for text in texts]
-        lists: list[bytes | None] = []
-        start = 0
-        while start < len(split):
-            # Words are learnt for as many texts at once as the memory for words allows.
-            if len(self._words) > WORDS_KEPT:
+        lists: list[bytes] = []
+        part = np.cumsum([len(text or "") for text in texts]) // PART_CHARACTERS
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]):
+            split = [marked_words(text or "") for text in texts[start:end]]
+            if self._cached > CACHE_BYTES:
                 self._words.clear()
                 self._known.clear()
-            new: set[str] = set()
-            end = start
-            while end < len(split) and len(new) < WORDS_LEARNT:
-                new.update(set(split[end]).difference(self._words))
-                end += 1
-            self._learn(new)
-            lists += [b"".join(map(self._words.__getitem__, words)) for words in split[start:end]]
-            start = end
+                self._cached = 0
+            self._learn(set().union(*split).difference(self._words))
+            lists += [b"".join(map(self._words.__getitem__, words)) for words in split]
         offsets = np.cumsum([0, *(len(numbers) // 4 for numbers in lists)]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(lists), dtype=np.int32))
         missing = pa.array([text is None for text in texts], pa.bool_())
         return pa.ListArray.from_arrays(pa.array(offsets), values, mask=missing)
 
-    def decode(self, numbers: list[int] | None) -> str | None:
-        """The text of piece IDs, without the space that encoding puts first."""
-        if numbers is None:
-            return None
-        return b"".join(map(self.table.__getitem__, numbers)).decode(errors="replace")[1:]
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists of piece IDs, without the space that encoding puts first; null stays null."""
+        parts = self.table.take(lists.flatten())
+        ends = np.cumsum([0, *pc.fill_null(lists.value_lengths(), 0).to_pylist()])
+        _, offsets, data = parts.buffers()
+        bounds = np.frombuffer(offsets, dtype=np.int64)[parts.offset :][ends] if len(parts) else ends
+        texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds.tobytes()), data or pa.py_buffer(b"")])
+        try:
+            texts = texts.cast(pa.large_string())
+        except pa.ArrowInvalid:  # IDs of single bytes that form no character
+            texts = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.large_string())
+        return pc.if_else(lists.is_null(), pa.scalar(None, pa.string()), pc.utf8_slice_codeunits(texts, 1).cast(pa.string()))
 
 
 def marked_words(text: str) -> list[str]:
@@ -280,11 +298,22 @@ def decode_pieces(pieces: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([model.decode(None if item.values is None else item.values.to_numpy().tolist()) for item in lists], pa.string())
+        return model.decode(lists)
 
     return decode(pieces)
 
 
+def encode_and_decode(text: Column, model: PieceModel) -> Column:
+    """A struct of ``piece_ids`` and ``decoded``, the text that these stand for; each text is encoded once."""
+
+    @F.arrow_udf("piece_ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = model.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([pieces, model.decode(pieces)], ["piece_ids", "decoded"])
+
+    return both(text)
+
+
 def add_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``piece_ids`` and ``n_pieces`` for ``text``; columns of these names are replaced."""
     encoded = docs.withColumn("piece_ids", encode_pieces(F.col("text"), model))

@@ -13,7 +13,7 @@ from wagepulse.llm.mixing import mix_sources
 from wagepulse.llm.near_copies import near_copy_groups
 from wagepulse.llm.neighbour_search import nearest_vectors
 from wagepulse.llm.overlap_join import overlap_groups
-from wagepulse.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from wagepulse.llm.pieces import encode_and_decode, load_pieces
 from wagepulse.llm.quality import score_quality
 from wagepulse.llm.repeated_passages import remove_repeated_passages
 from wagepulse.llm.secrets import secret_spans
@@ -26,11 +26,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every text as SentencePiece IDs, and the text decoded from them."""
-    model = load_pieces()
-    encoded = _table(spark, folder, "documents").select("doc_id", encode_pieces(F.col("text"), model).alias("piece_ids"))
-    return encoded.select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", decode_pieces(F.col("piece_ids"), model).alias("decoded")
-    )
+    pieces = encode_and_decode(F.col("text"), load_pieces())
+    encoded = _table(spark, folder, "documents").select("doc_id", pieces.alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces.piece_ids").alias("n_pieces"), "pieces.piece_ids", "pieces.decoded")
 
 
 def held_out(doc_id: Column) -> Column:
