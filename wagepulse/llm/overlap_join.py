@@ -4,9 +4,11 @@ The matrix has a row per distinct set and a column per word run. Two sets that
 overlap by ``percent`` of their union share some of their rarest runs, so only a
 size-derived beginning of each row, rarest runs first, is dealt out by column.
 Short columns add up how often two rows meet; pairs that meet less often than
-their sizes ask for are discarded. A long column is multiplied with its central
-row only, and what stays open in it is settled by the runs in which its rows
-differ from that one. Whole products are taken in blocks of bounded size.
+their sizes ask for are discarded. Rows of long columns are dealt out once more,
+by two neighbouring runs, which only texts with much in common share. A column
+that is still long is multiplied with its central row only, and what stays open
+in it is settled by the runs in which its rows differ from that one. Whole
+products are taken in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagepulse.llm.components import components
@@ -130,15 +132,33 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("block").cogroup(central.groupBy("block")).applyInArrow(_multiply(percent), "a long, b long")
 
 
-def _meeting(short: DataFrame, percent: int) -> DataFrame:
-    """Pairs of rows that meet in as many short columns as their sizes ask for."""
+def _columns(entries: DataFrame) -> DataFrame:
+    """The ``run``, ``node``, ``size`` of columns with several rows, and how many ``rows`` each has."""
+    lengths = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
+    return staged(entries.join(lengths, "run"), "columns")
+
+
+def _meeting(columns: DataFrame, percent: int, least: Column) -> DataFrame:
+    """Pairs of rows of similar size that meet in ``MEETINGS`` short columns, or in ``least`` if that is fewer."""
+    short = columns.where(F.col("rows") <= SHORT)
     a, b = short.alias("a"), short.alias("b")
     smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
     similar_size = smaller * 100 >= larger * percent
     together = a.join(b, (F.col("a.run") == F.col("b.run")) & (F.col("a.node") < F.col("b.node")) & similar_size)
     together = together.select(F.col("a.node").alias("centre"), F.col("b.node").alias("node"), larger.alias("larger"))
     counted = together.groupBy("centre", "node", "larger").agg(F.count("*").alias("meetings"))
-    return counted.where(F.col("meetings") >= F.least(F.lit(MEETINGS), F.ceil(F.col("larger") * percent / 100))).select("centre", "node")
+    return counted.where(F.col("meetings") >= F.least(F.lit(MEETINGS), least)).select("centre", "node")
+
+
+def _neighbouring_runs(sets: DataFrame, percent: int) -> DataFrame:
+    """Each row's beginning again, dealt out by two runs that follow each other in it.
+
+    Runs that only one of two sets has stand between common ones, so twice as
+    long a beginning holds ``MEETINGS`` pairs of neighbours that both have.
+    """
+    n = F.least(F.col("size") - 1, 2 * (F.col("size") - F.ceil(F.col("size") * percent / 100)) + MEETINGS).cast("int")
+    pairs = F.zip_with(F.slice("runs", F.lit(1), n), F.slice("runs", F.lit(2), n), lambda one, two: F.xxhash64(one, two))
+    return sets.where("size > 1").select(F.explode(pairs).alias("run"), "node", "size")
 
 
 def _with_central_row(long: DataFrame) -> DataFrame:
@@ -162,7 +182,7 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
     A text with fewer words than a run counts as one run. Null texts and texts
     without words are linked with nothing, as are rows without ``doc_id``. Rows
     that share a ``doc_id`` are compared each for itself. An empty table gives
-    no rows.
+    no rows. ``percent`` must be above 50.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     measured = staged(docs.mapInArrow(_measure(run), "doc_id long, size long, one long, two long, counts array<long>"), "sizes")
@@ -182,17 +202,21 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
     runs = known.mapInArrow(_rare_first(run, counts, percent), "one long, two long, runs array<long>")
     entries = staged(runs.select("one", "two", F.explode("runs").alias("run")), "matrix")
     columns = entries.groupBy("run").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("run")
-    met = entries.join(columns, "run").distinct().join(sets, ["one", "two"]).select("run", "node", "size")
-    met = staged(met.join(met.groupBy("run").agg(F.count("*").alias("rows")), "run"), "columns")
+    columns = _columns(entries.join(columns, "run").distinct().join(sets, ["one", "two"]).select("run", "node", "size"))
     discard(entries)
+    pairs = staged(_meeting(columns, percent, F.ceil(F.col("larger") * percent / 100)), "candidates")
 
-    short, long = met.where(F.col("rows") <= SHORT), _with_central_row(met.where(F.col("rows") > SHORT))
-    pairs = staged(_meeting(short, percent).union(long.where("node <> centre").select("centre", "node")), "candidates")
-    wanted = pairs.select("node").union(pairs.select("centre")).distinct().join(sets, "node")
+    crowded = columns.where(F.col("rows") > SHORT).select("node")
+    wanted = pairs.select("node").union(pairs.select("centre")).union(crowded).distinct().join(sets, "node")
     texts = known.join(wanted.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
     whole = texts.mapInArrow(_rare_first(run, counts), "one long, two long, runs array<long>")
     whole = staged(whole.join(wanted, ["one", "two"]).select("node", "size", "runs"), "runs")
 
+    neighbours = _columns(_neighbouring_runs(whole.join(crowded.distinct(), "node"), percent).distinct())
+    pairs = pairs.union(_meeting(neighbours, percent, F.ceil(F.col("larger") * (2 * percent - 100) / 100) - 1))
+    long = _with_central_row(neighbours.where(F.col("rows") > SHORT))
+    pairs = pairs.union(long.where("node <> centre").select("centre", "node"))
+
     roots = components(overlapping(pairs, whole, percent))
     placed = long.join(roots, "node", "left").select("run", "node", "centre", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
