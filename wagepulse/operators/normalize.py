@@ -27,13 +27,12 @@ def staging_columns(spec: SeriesSpec) -> list[str]:
     return cols + PROVENANCE_COLUMNS
 
 
-def chosen_envelopes(evaluated: DataFrame) -> DataFrame:
-    """Per region, the newest envelope whose rows of the region all pass.
+def passing_envelopes(evaluated: DataFrame) -> DataFrame:
+    """Envelopes that could supply a region: all its rows pass and at least one is kept.
 
-    Two aggregations, both combined map-side: per (envelope, region), then per
-    region. Output: region_code, snapshot_id.
+    Output: region_code, snapshot_id, retrieved_at.
     """
-    candidates = (
+    return (
         evaluated.groupBy("snapshot_id", "region_code")
         .agg(
             F.bool_and(F.col("rule").isNull()).alias("all_pass"),
@@ -41,16 +40,23 @@ def chosen_envelopes(evaluated: DataFrame) -> DataFrame:
             F.max("retrieved_at").alias("retrieved_at"),
         )
         .where(F.col("all_pass") & (F.col("kept_rows") > 0))
+        .select("region_code", "snapshot_id", "retrieved_at")
     )
-    return candidates.groupBy("region_code").agg(
+
+
+def chosen_envelopes(evaluated: DataFrame) -> DataFrame:
+    """Per region, the newest envelope whose rows of the region all pass.
+
+    Two aggregations, both combined map-side: per (envelope, region), then per
+    region. Output: region_code, snapshot_id.
+    """
+    return passing_envelopes(evaluated).groupBy("region_code").agg(
         F.max_by("snapshot_id", F.struct("retrieved_at", "snapshot_id")).alias("snapshot_id")
     )
 
 
-def staging_from_evaluated(spec: SeriesSpec, evaluated: DataFrame) -> DataFrame:
-    """Project the chosen envelopes' kept rows into the staging shape."""
-    chosen = chosen_envelopes(evaluated)
-    rows = evaluated.where(F.col("kept")).join(chosen, ["region_code", "snapshot_id"], "left_semi")
+def staging_rows(spec: SeriesSpec, kept: DataFrame, *extra: str) -> DataFrame:
+    """Kept rows in the staging shape, followed by ``extra`` columns."""
     cols = [
         F.col("region_code"),
         F.col("date").alias(spec.date_column),
@@ -65,7 +71,13 @@ def staging_from_evaluated(spec: SeriesSpec, evaluated: DataFrame) -> DataFrame:
             provisional.alias("is_provisional"),
         ]
     cols += [F.col("table_id").alias("source_table_id"), F.col("retrieved_at").alias("retrieved_at_utc")]
-    return rows.select(*cols)
+    return kept.select(*cols, *extra)
+
+
+def staging_from_evaluated(spec: SeriesSpec, evaluated: DataFrame) -> DataFrame:
+    """Project the chosen envelopes' kept rows into the staging shape."""
+    chosen = chosen_envelopes(evaluated)
+    return staging_rows(spec, evaluated.where(F.col("kept")).join(chosen, ["region_code", "snapshot_id"], "left_semi"))
 
 
 def normalize(landing: Landing, spec: SeriesSpec) -> DataFrame:

@@ -48,11 +48,8 @@ class PeriodMetadata:
     statuses: DataFrame
 
 
-def period_metadata(landing: Landing) -> PeriodMetadata:
-    """Plan the valid metadata envelopes of all runs and their status rows."""
-    meta_env = landing.envelopes.where(
-        F.col("readable") & (F.col("resource") == PERIOD_METADATA)
-    )
+def metadata_envelopes(landing: Landing) -> DataFrame:
+    """Readable ``Periods`` envelopes; ``keys_unique`` tells whether no period key repeats in one."""
     repeated_keys = (
         landing.distinct_period_status.groupBy("snapshot_id", "period_key")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -61,27 +58,37 @@ def period_metadata(landing: Landing) -> PeriodMetadata:
         .distinct()
         .withColumn("has_repeated_key", F.lit(True))
     )
+    readable = landing.envelopes.where(F.col("readable") & (F.col("resource") == PERIOD_METADATA))
+    return readable.join(repeated_keys, "snapshot_id", "left").withColumn("keys_unique", F.col("has_repeated_key").isNull())
+
+
+def metadata_statuses(landing: Landing, runs: DataFrame) -> DataFrame:
+    """The status rows of the metadata envelopes of ``runs``."""
+    return landing.distinct_period_status.join(
+        runs.select(F.col("meta_snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi"
+    ).select(
+        F.col("snapshot_id").alias("meta_snapshot_id"),
+        F.col("period_key").alias("status_key"),
+        F.col("status").alias("source_status"),
+        F.lit(True).alias("status_found"),
+    )
+
+
+def period_metadata(landing: Landing) -> PeriodMetadata:
+    """Plan the valid metadata envelopes of all runs and their status rows."""
     runs = (
-        meta_env.join(repeated_keys, "snapshot_id", "left")
+        metadata_envelopes(landing)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("n_meta"),
             F.max("snapshot_id").alias("meta_snapshot_id"),
             F.max("table_id").alias("meta_table_id"),
-            F.bool_and(F.col("has_repeated_key").isNull()).alias("keys_unique"),
+            F.bool_and("keys_unique").alias("keys_unique"),
         )
         .where((F.col("n_meta") == 1) & F.col("keys_unique"))
         .select("run_id", "meta_snapshot_id", "meta_table_id")
     )
-    statuses = landing.distinct_period_status.join(
-        runs.select(F.col("meta_snapshot_id").alias("snapshot_id")), "snapshot_id", "left_semi"
-    ).select(
-        F.col("snapshot_id").alias("meta_snapshot_id"),
-        F.col("period_key").alias("status_key"),
-        F.col("status").alias("source_status"),
-        F.lit(True).alias("status_found"),
-    )
-    return PeriodMetadata(runs, statuses)
+    return PeriodMetadata(runs, metadata_statuses(landing, runs))
 
 
 def observation_envelopes(landing: Landing, spec: SeriesSpec, metadata: PeriodMetadata | None = None) -> DataFrame:

@@ -104,3 +104,15 @@ def written_once(df: DataFrame, path: str) -> DataFrame:
         if store.exists(target) or not store.rename(source, target):
             store.delete(source, True)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that later steps don't repeat its work."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written."""
+    store, target = stored(spark, path)
+    store.delete(target, True)

@@ -68,6 +68,10 @@ class Landing:
             self._cache[name] = read_table(self.spark, self.folder, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> "Landing":
+        """The same landing with other contents for some tables."""
+        return Landing(self.spark, self.folder, dict(tables))
+
     @property
     def snapshots(self) -> DataFrame:
         return self.table("snapshots")
