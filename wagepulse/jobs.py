@@ -15,11 +15,13 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagepulse.plans import refresh
+from wagepulse.operators import editions
+from wagepulse.plans import landed_pages, refresh
 from wagepulse.plans.build import StatsBuild
+from wagepulse.plans.incremental import refresh_incrementally
 from wagepulse.session import configure, work_dir
 from wagepulse.sources import csv, odata
-from wagepulse.sources.landing import landing_digest
+from wagepulse.sources.landing import Landing, landing_digest
 from wagepulse.sources.warehouse import Warehouse
 from wagepulse.streaming import current_snapshots, track_current_snapshots
 
@@ -58,8 +60,20 @@ def _fresh(spark: SparkSession, name: str) -> str:
 
 
 # -- landings and validation -------------------------------------------------------------
+def _pages_folder(spark: SparkSession, folder: str) -> str:
+    """Where retrievals accepted from the pages of ``folder`` land as envelopes, and their staging."""
+    return work_dir(spark, f"pages/{_folder_key(folder)}")
+
+
 def ingest_odata_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return odata.ingest_odata_pages(_build(spark, folder).landing.odata_pages)
+    """Land accepted retrievals as envelopes and report on all of them."""
+    pages = Landing(configure(spark), folder).odata_pages
+    return odata.write_envelopes(pages, f"{_pages_folder(spark, folder)}/landed")
+
+
+def stage_landed_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Take raw result pages the whole way to staged observations."""
+    return landed_pages.stage_landed_pages(Landing(configure(spark), folder), _pages_folder(spark, folder))
 
 
 def extract_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,6 +131,22 @@ def refresh_staging(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_staging(build, warehouse_for(spark, folder))
 
 
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the months that have landed since the last run to the stored staging; one row per load and table."""
+    store = Warehouse(spark, work_dir(spark, f"incremental/{_folder_key(folder)}"))
+    return refresh_incrementally(Landing(configure(spark), folder), store)
+
+
+def real_wage_verdict_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Did later revisions reverse the answer whether wages beat inflation?"""
+    return editions.real_wage_verdict_revisions(Landing(configure(spark), folder))
+
+
+def region_key_isolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Does any region's result depend on other regions?"""
+    return _build(spark, folder).region_key_isolation()
+
+
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     build = _build(spark, folder)
     return refresh.refresh_all(build, warehouse_for(spark, folder), work_dir(spark, f"exports/{_folder_key(folder)}"))

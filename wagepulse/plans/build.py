@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagepulse.operators import audit, comparisons, datatests, marts, quality, report, summaries
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
+from wagepulse.operators.isolation import envelope_copies, landing_by_region, region_differences
 from wagepulse.operators.normalize import staging_from_evaluated
 from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, period_metadata, rejected_rows
 from wagepulse.session import work_dir, written_once
@@ -82,11 +83,15 @@ class StatsBuild:
         other.landing = self.landing
         return other
 
+    @cached_property
+    def digest(self) -> str:
+        """A name for exactly the landed files that this build reads."""
+        return self._digest or landing_digest(self.spark, self.landing.folder)
+
     @cached_property
     def _staging_folder(self) -> str:
         """Where the staging of exactly these landed files is published."""
-        digest = self._digest or landing_digest(self.spark, self.landing.folder)
-        return work_dir(self.spark, f"staging/landing={digest}")
+        return work_dir(self.spark, f"staging/landing={self.digest}")
 
     # -- validation and staging -------------------------------------------------
     @cached_property
@@ -219,6 +224,20 @@ class StatsBuild:
     def dashboard_quarterly_tightness(self) -> DataFrame:
         return marts.dashboard_quarterly_tightness(self.fct_vacancies())
 
+    def region_key_isolation(self) -> DataFrame:
+        """Every mart against the marts of each region built alone, in one plan over a landing split by region."""
+        alone = StatsBuild(self.spark, self.landing.folder, materialize=self.materialize, digest=f"{self.digest}-by-region")
+        copies = written_once(envelope_copies(self.landing), f"{alone._staging_folder}/envelope_copies")
+        alone.landing = landing_by_region(self.landing, copies)
+        keys = {
+            "dim_month": "month_start",
+            "fct_wages_prices": "period",
+            "fct_labour_market_periodic": "period",
+            "fct_vacancies": "quarter_end",
+            "agg_wages_prices_annual": "calendar_year",
+        }
+        return region_differences({name: (getattr(self, name)(), getattr(alone, name)(), key) for name, key in keys.items()})
+
     # -- annual summaries --------------------------------------------------------
     def unemployment_annual_summary(self) -> DataFrame:
         return summaries.unemployment_annual_summary(self.unemployment)

@@ -7,10 +7,12 @@ parsed with Spark's VARIANT functions, so JSON kinds stay exact: the text
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagepulse.session import written_once
+from wagepulse.session import exists, remove, written
 from wagepulse.sources.envelopes import OBSERVATIONS
 from wagepulse.spec import SERIES, SeriesSpec
 
@@ -28,6 +30,8 @@ DIMENSION_FIELDS = {
     "version": "Version",
     "expenditure_categories": "ExpenditureCategories",
 }
+# Spark parses no larger JSON value; whether such a page is complete cannot be told.
+LARGEST_PAGE_BYTES = 16 << 20
 
 
 def _truthy(value: Column) -> Column:
@@ -45,9 +49,11 @@ def _truthy(value: Column) -> Column:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct (fetch_id, page_no) with the page's parse results.
 
-    Columns: fetch_id, table_id, page_no, landed_at, items (array of row
-    variants, null unless ``value`` is a list), page_rule (first failing rule
-    other than missing_page, or null) and has_link.
+    Columns: fetch_id, table_id, page_no, page_id, n_items (null unless
+    ``value`` is a list), page_rule (first failing rule other than
+    missing_page, or null) and has_link. The rows themselves are left behind;
+    ``accepted_items`` reads them where they are wanted. A page too large to be
+    parsed is an error.
     """
     # A page landed twice keeps its first landing; only the small keys are
     # aggregated, and the bodies pass through a semi-join untouched.
@@ -59,7 +65,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
     field = F.try_parse_json(F.concat(F.lit('{"d":'), "body", F.lit("}")))
     whole = F.coalesce((F.size(alone) == 1) & field.isNotNull(), F.lit(False))
-    parsed = distinct.select("fetch_id", "table_id", "page_no", "landed_at", doc.alias("doc"), whole.alias("whole"))
+    too_large = F.octet_length("body") > LARGEST_PAGE_BYTES
+    parsed = distinct.select("fetch_id", "table_id", "page_no", "page_id", doc.alias("doc"), whole.alias("whole"), too_large.alias("too_large"))
     value = F.try_variant_get(F.col("doc"), "$.value", "variant")
     primary = F.try_variant_get(F.col("doc"), '$["@odata.nextLink"]', "variant")
     secondary = F.try_variant_get(F.col("doc"), '$["odata.nextLink"]', "variant")
@@ -67,7 +74,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         "fetch_id",
         "table_id",
         "page_no",
-        "landed_at",
+        "page_id",
+        "too_large",
         (F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)) & F.col("whole")).alias("is_object"),
         F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False)).alias("value_is_list"),
         F.try_variant_get(F.col("doc"), "$.value", "array<variant>").alias("items"),
@@ -80,7 +88,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     has_link = link_present & link_is_text & (F.try_variant_get(link, "$", "string") != "")
     row_not_object = F.exists("items", lambda x: ~F.coalesce(F.schema_of_variant(x).startswith("OBJECT"), F.lit(False)))
     page_rule = (
-        F.when(~F.col("is_object"), "invalid_json")
+        F.when(~F.col("is_object") & F.col("too_large"), F.raise_error(F.concat(F.lit("page too large to parse: "), "page_id")))
+        .when(~F.col("is_object"), "invalid_json")
         .when(~F.col("value_is_list"), "value_not_list")
         .when(row_not_object, "row_not_object")
         .when(link_present & ~link_is_text, "bad_next_link")
@@ -89,8 +98,8 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         "fetch_id",
         "table_id",
         "page_no",
-        "landed_at",
-        F.when(F.col("value_is_list"), F.col("items")).alias("items"),
+        "page_id",
+        F.when(F.col("value_is_list"), F.size("items")).alias("n_items"),
         page_rule.alias("page_rule"),
         F.coalesce(has_link, F.lit(False)).alias("has_link"),
     )
@@ -117,7 +126,7 @@ def fetch_verdicts(verdicts: DataFrame) -> DataFrame:
     per_fetch = verdicts.groupBy("fetch_id").agg(
         F.first("table_id").alias("table_id"),
         F.count(F.lit(1)).cast("int").alias("pages"),
-        F.sum(F.size("items")).alias("items"),
+        F.sum("n_items").alias("items"),
         # The first failing page in page order decides the reason.
         F.min_by("rule", F.when(F.col("rule").isNotNull(), F.col("page_no"))).alias("reason"),
     )
@@ -137,34 +146,22 @@ def ingest_odata_pages(pages: DataFrame) -> DataFrame:
     return fetch_verdicts(page_verdicts(parsed_pages(pages)))
 
 
-def accepted_items(pages: DataFrame) -> DataFrame:
+def accepted_items(pages: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Row objects of accepted retrievals: fetch_id, table_id, item (0-based over the fetch), row.
 
     Items are numbered in page then list order; page offsets come from a
-    running sum over the (small) page summaries of each fetch.
+    running sum over the (small) page summaries of each fetch. Pages of other
+    retrievals are dropped before their rows are read.
     """
-    verdicts = page_verdicts(parsed_pages(pages))
+    verdicts = verdicts if verdicts is not None else page_verdicts(parsed_pages(pages))
     fetches = fetch_verdicts(verdicts).where("accepted").select("fetch_id")
-    good = verdicts.join(fetches, "fetch_id", "left_semi")
-    offsets = good.select("fetch_id", "page_no", F.size("items").alias("n")).withColumn(
-        "offset",
-        F.coalesce(
-            F.sum("n").over(
-                Window.partitionBy("fetch_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    items = good.join(offsets.select("fetch_id", "page_no", "offset"), ["fetch_id", "page_no"]).select(
-        "fetch_id", "table_id", "page_no", "landed_at", "offset", F.posexplode("items").alias("pos", "row")
-    )
-    return items.select(
-        "fetch_id",
-        "table_id",
-        "landed_at",
-        (F.col("offset") + F.col("pos")).cast("int").alias("item"),
-        "row",
+    before = Window.partitionBy("fetch_id").orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = verdicts.join(fetches, "fetch_id", "left_semi").select(
+        "page_id", F.coalesce(F.sum("n_items").over(before), F.lit(0)).alias("offset")
     )
+    items = F.try_variant_get(F.try_parse_json("body"), "$.value", "array<variant>")
+    rows = pages.join(offsets, "page_id").select("fetch_id", "table_id", "offset", F.posexplode(items).alias("pos", "row"))
+    return rows.select("fetch_id", "table_id", (F.col("offset") + F.col("pos")).cast("int").alias("item"), "row")
 
 
 def _field_list() -> Column:
@@ -204,8 +201,8 @@ def extract_typed_fields(pages: DataFrame) -> DataFrame:
     )
 
 
-def landed_rows(pages: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """The accepted row objects of one series in the columns of its landed row table.
+def typed_rows(items: DataFrame) -> DataFrame:
+    """Accepted row objects with the columns of all landed row tables.
 
     ``position`` counts rows in page, then list order. Codes must be JSON text,
     else they are null. A measure that is neither a number, null nor absent
@@ -222,13 +219,14 @@ def landed_rows(pages: DataFrame, spec: SeriesSpec) -> DataFrame:
         is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
         return F.when(given & is_number, F.try_variant_get("row", f"$.{name}", "double")).when(given, F.lit(float("nan")))
 
-    return accepted_items(pages.where(F.col("table_id") == spec.table_id)).select(
+    return items.select(
         F.col("fetch_id").alias("snapshot_id"),
+        "table_id",
         F.col("item").alias("position"),
         F.coalesce(text("RegionS"), F.lit("")).alias("region_code"),
         text("Periods").alias("periods"),
-        *[text(DIMENSION_FIELDS[column]).alias(column) for column, _ in spec.dimensions],
-        *[number(m.field).alias(m.raw) for m in spec.measures],
+        *[text(field).alias(column) for column, field in DIMENSION_FIELDS.items()],
+        *[number(m.field).alias(m.raw) for spec in SERIES for m in spec.measures],
     )
 
 
@@ -237,24 +235,38 @@ def write_envelopes(pages: DataFrame, folder: str, source: str = "stat-office-od
 
     The folder gets the form of the landing zone, so validation and staging
     read it as they read other retrievals. A retrieval is dated by the first
-    landing of its last page. Rejected retrievals write nothing, and tables
-    that an earlier run finished are not written again.
+    landing of its last page. Rejected retrievals write nothing. A rerun looks
+    only at retrievals without an envelope: new ones, and those whose missing
+    pages may have landed since.
     """
-    verdicts = written_once(ingest_odata_pages(pages), f"{folder}/verdicts.parquet")
-    last_page = F.max(F.struct("page_no", -F.unix_micros("landed_at"), "landed_at"))
-    retrieved = pages.groupBy("fetch_id").agg(last_page["landed_at"].alias("landed_at"))
-    envelopes = verdicts.where("accepted").join(retrieved, "fetch_id").select(
-        F.col("fetch_id").alias("snapshot_id"),
-        F.col("fetch_id").alias("run_id"),
-        F.lit(source).alias("source"),
-        "table_id",
-        F.lit(OBSERVATIONS).alias("resource"),
-        F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("retrieved_at_utc"),
-        "row_count",
-        "landed_at",
-    )
-    for spec in SERIES:
-        written_once(landed_rows(pages, spec), f"{folder}/{spec.row_table}.parquet")
-    # Envelopes come last: until they exist, no reader sees rows of an unfinished landing.
-    written_once(envelopes, f"{folder}/snapshots.parquet")
-    return verdicts
+    spark = pages.sparkSession
+    run = uuid.uuid4().hex
+    work, log, target = f"{folder}/_work-{run}", f"{folder}/verdicts", f"{folder}/snapshots.parquet"
+    landed = exists(spark, target)
+    if landed:
+        pages = pages.join(spark.read.parquet(target).select(F.col("snapshot_id").alias("fetch_id")), "fetch_id", "left_anti")
+    verdicts = written(page_verdicts(parsed_pages(pages)), f"{work}/pages")
+    fetches = written(fetch_verdicts(verdicts), f"{log}/run={run}")
+    accepted = fetches.where("accepted")
+    if not landed or not accepted.isEmpty():
+        rows = written(typed_rows(accepted_items(pages, verdicts)), f"{work}/rows")
+        for spec in SERIES:
+            columns = ["snapshot_id", "position", "region_code", "periods", *[c for c, _ in spec.dimensions], *[m.raw for m in spec.measures]]
+            rows.where(F.col("table_id") == spec.table_id).select(*columns).write.mode("append").parquet(f"{folder}/{spec.row_table}.parquet")
+        last_page = F.max(F.struct("page_no", -F.unix_micros("landed_at"), "landed_at"))
+        retrieved = pages.groupBy("fetch_id").agg(last_page["landed_at"].alias("landed_at"))
+        envelopes = accepted.join(retrieved, "fetch_id").select(
+            F.col("fetch_id").alias("snapshot_id"),
+            F.col("fetch_id").alias("run_id"),
+            F.lit(source).alias("source"),
+            "table_id",
+            F.lit(OBSERVATIONS).alias("resource"),
+            F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("retrieved_at_utc"),
+            "row_count",
+            "landed_at",
+        )
+        # Envelopes come last: rows of a run that stopped before are not read, and equal copies of them count once.
+        envelopes.write.mode("append").parquet(target)
+    remove(spark, work)
+    verdicts = spark.read.schema(fetches.schema.add("run", "string")).parquet(log)
+    return verdicts.where(F.col("accepted") | (F.col("run") == run)).drop("run").dropDuplicates(["fetch_id"])
