@@ -2,7 +2,9 @@
 
 import random
 
-from wagepulse.llm.quality import keep_quality, score_quality
+import numpy as np
+
+from wagepulse.llm.quality import FEATURES, fit, keep_quality, score_quality
 
 
 def made_up(rng, good):
@@ -37,3 +39,30 @@ def test_without_labels_all_stay(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert keep_quality(docs, labels).count() == 2
     assert keep_quality(docs.limit(0), labels).count() == 0
+
+
+def test_labels_of_absent_documents_change_nothing(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, made_up(rng, i % 2 > 0)) for i in range(300)], "doc_id long, text string")
+    own = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    others = spark.range(1000, 300_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    alone, among = (sorted(map(tuple, score_quality(docs, labels, 400).collect())) for labels in (own, own.union(others)))
+    assert alone == among and sum((score > 0.5) == (i % 2 > 0) for i, score in alone) > 290
+
+
+def test_scores_are_differences_of_log_densities():
+    """Statistics and densities written out with inverses and determinants, for random features."""
+    rng = np.random.default_rng(1)
+    labels = (np.arange(500) % 3 > 0).astype(int)
+    features = rng.standard_normal((500, FEATURES)) @ rng.standard_normal((FEATURES, FEATURES)) + labels[:, None] * 0.3
+    x = (features - features.mean(axis=0)) / (features.std(axis=0) + 1e-6)
+    sides = [x[labels == c] for c in (0, 1)]
+    own = [sum(np.outer(r - side.mean(axis=0), r - side.mean(axis=0)) for r in side) / len(side) for side in sides]
+    pooled = sum(len(side) * cov for side, cov in zip(sides, own)) / 500
+    pooled = 0.9 * pooled + 0.1 * np.diag(np.full(FEATURES, np.trace(pooled) / FEATURES))
+    density = []
+    for side, cov in zip(sides, own):
+        cov = 0.9 * cov + 0.1 * pooled
+        apart = x - side.mean(axis=0)
+        density.append(np.log(len(side) / 500) - 0.5 * np.linalg.slogdet(cov)[1] - 0.5 * np.einsum("ij,jk,ik->i", apart, np.linalg.inv(cov), apart))
+    assert np.allclose(fit(features, labels).score(features), 1 / (1 + np.exp(density[0] - density[1])))

@@ -141,8 +141,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
     ``quality`` (0 or 1; other rows are left out). Only the text counts. At
     most ``max_labelled`` labelled documents, chosen by a hash of their ID,
-    are fitted. Null and empty texts get a score like any other. Repeated rows
-    are scored alike.
+    are fitted; labels of other documents change nothing. Null and empty texts
+    get a score like any other. Repeated rows are scored alike. An empty table
+    gives no rows.
     """
     return _scores(docs, labels, max_labelled).select("doc_id", "score")
 
@@ -153,8 +154,9 @@ def _scores(docs: DataFrame, labels: DataFrame, max_labelled: int = 50_000) -> D
     marked = labels.where("quality in (0, 1)").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality")
     )
-    # Leaving out by the same hash first keeps what is sorted near the bound, however many labels there are.
-    share = min(1.0, 1.5 * max_labelled / max(1, marked.count()))
+    # Leaving out by the same hash first keeps what is sorted near the bound, however many of the documents have labels.
+    labelled = features.select("doc_id").join(marked, "doc_id").count()
+    share = min(1.0, 1.5 * max_labelled / max(1, labelled))
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(share * 1_000_003))
     sample = (
         features.join(drawn, "doc_id")
