@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagepulse.llm.components import components
@@ -28,7 +28,7 @@ from wagepulse.llm.words import blocks, mix64, utf8
 COUNTER_BITS = 18
 BLOCK_RUNS = 1 << 20
 MEETINGS = 4  # columns that a similar pair shares at least, unless its sets are smaller
-SHORT = 16  # rows of a column whose pairs are counted one by one
+SHORT = 64  # rows of a column whose pairs are counted one by one
 _OTHER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -200,14 +200,19 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
 
     known = docs.where("doc_id is not null and text is not null")
     runs = known.mapInArrow(_rare_first(run, counts, percent), "one long, two long, runs array<long>")
-    entries = staged(runs.select("one", "two", F.explode("runs").alias("run")), "matrix")
-    columns = entries.groupBy("run").agg(F.min("one").alias("low"), F.max("one").alias("high")).where("low <> high").select("run")
-    columns = _columns(entries.join(columns, "run").distinct().join(sets, ["one", "two"]).select("run", "node", "size"))
+    # One digest is enough here: a set of equal digest only adds pairs, and these are multiplied out.
+    column = Window.partitionBy("run")
+    entries = runs.select("one", F.explode("runs").alias("run"))
+    entries = entries.select("run", "one", (F.min("one").over(column) != F.max("one").over(column)).alias("shared"))
+    entries = staged(entries.where("shared").select("run", "one").distinct(), "matrix")
+    columns = _columns(entries.join(sets.select("one", "node", "size"), "one").select("run", "node", "size"))
     discard(entries)
     pairs = staged(_meeting(columns, percent, F.ceil(F.col("larger") * percent / 100)), "candidates")
 
     crowded = columns.where(F.col("rows") > SHORT).select("node")
     wanted = pairs.select("node").union(pairs.select("centre")).union(crowded).distinct().join(sets, "node")
+    # Written down, their size is known before texts are moved: few of them go to the texts, many meet them.
+    wanted = staged(wanted, "wanted-sets")
     texts = known.join(wanted.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
     whole = texts.mapInArrow(_rare_first(run, counts), "one long, two long, runs array<long>")
     whole = staged(whole.join(wanted, ["one", "two"]).select("node", "size", "runs"), "runs")
