@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wagepulse.functions.formulas import real_wage_growth
 from wagepulse.functions.numeric import safe_divide
 from wagepulse.functions.periods import is_quarter_end, month_ordinal, quarter_ordinal
+from wagepulse.operators.quality import count_by_keys, has_key
 
 STATUS_VALUES = ("final", "provisional")
 DIRECTION_VALUES = ("tighter", "looser", "unchanged", "not_available")
@@ -37,33 +38,29 @@ def assert_not_null(tables: dict[str, tuple[DataFrame, list[str], list[str]]]) -
     """
     parts = []
     for name, (df, required, keys) in tables.items():
-        key = _key_text(df, keys)
-        for column in required:
-            parts.append(
-                df.where(F.col(column).isNull()).select(
-                    F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), key.alias("key_value")
-                )
-            )
+        missing = F.array_compact(F.array(*[F.when(F.col(column).isNull(), F.lit(column)) for column in required]))
+        parts.append(df.select(F.lit(name).alias("table_name"), F.explode(missing).alias("column_name"), _key_text(df, keys).alias("key_value")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def assert_unique(tables: list[tuple[str, DataFrame, list[str]]]) -> DataFrame:
-    """Non-null keys that occur more than once, with their count."""
+    """Non-null keys that occur more than once, with their count; a table is read once for all its keys."""
+    key_sets: dict[str, list[list[str]]] = {}
+    for name, _, keys in tables:
+        key_sets.setdefault(name, []).append(keys)
     parts = []
-    for name, df, keys in tables:
-        not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-        counted = (
-            df.where(not_null)
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-        )
+    for name, df in {name: df for name, df, _ in tables}.items():
+        sets = key_sets[name]
+        counted = count_by_keys(df, sets).where(has_key(sets) & (F.col("n") > 1))
+        columns = F.array(*[F.lit(",".join(keys)) for keys in sets])
+        values = F.array(*[_key_text(counted, keys) for keys in sets])
+        place = F.col("key_set").cast("int")
         parts.append(
             counted.select(
                 F.lit(name).alias("table_name"),
-                F.lit(",".join(keys)).alias("key_columns"),
-                _key_text(counted, keys).alias("key_value"),
-                F.col("occurrences").cast("bigint"),
+                columns[place].alias("key_columns"),
+                values[place].alias("key_value"),
+                F.col("n").alias("occurrences"),
             )
         )
     return reduce(DataFrame.unionByName, parts)

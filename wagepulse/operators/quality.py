@@ -1,12 +1,13 @@
 """Quality suites on staging tables, the quality gate and load constraints.
 
-Each suite is one fused aggregate over its table (a single scan), unpivoted
-into ``(check_name, failed_rows, passed)`` rows. A predicate that is null
-does not count as a failure.
+Each suite reads its table once: rows are counted per region and date, then per
+region, then in total, and the totals become ``(check_name, failed_rows,
+passed)`` rows. A predicate that is null does not count as a failure.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,41 +23,26 @@ def _count(predicate: Column) -> Column:
     return F.count_if(F.coalesce(predicate, F.lit(False)))
 
 
-def _surplus(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Surplus rows over ``keys``: sum of (count - 1) per key."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("failed_rows")
-    )
-
-
-def _gaps(df: DataFrame, date: str, ordinal) -> DataFrame:
-    """Periods absent inside each region's span, summed over regions."""
-    per_region = df.where(F.col(date).isNotNull()).groupBy("region_code").agg(
-        (F.max(ordinal(F.col(date))) - F.min(ordinal(F.col(date))) + 1).alias("span"),
-        F.count_distinct(F.col(date)).alias("present"),
-    )
-    return per_region.agg(
-        F.coalesce(F.sum(F.greatest(F.col("span") - F.col("present"), F.lit(0))), F.lit(0)).alias("failed_rows")
-    )
-
-
 def _invalid_status() -> Column:
     return ~F.col("status").isin("final", "provisional") | (
         F.col("is_provisional") != (F.col("status") == "provisional")
     )
 
 
-def _suite(df: DataFrame, row_checks: dict[str, Column], table_checks: dict[str, DataFrame]) -> DataFrame:
-    fused = df.agg(*[_count(pred).alias(name) for name, pred in row_checks.items()])
-    parts = [
-        fused.select(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("failed_rows"))
-        for name in row_checks
-    ]
-    parts += [
-        t.select(F.lit(name).alias("check_name"), F.col("failed_rows").cast("bigint"))
-        for name, t in table_checks.items()
-    ]
-    result = reduce(DataFrame.unionByName, parts)
+def _suite(df: DataFrame, date: str, ordinal: Callable, duplicates: str, gaps: str, row_checks: dict[str, Column]) -> DataFrame:
+    """Count the rows that fail each row check, surplus rows per region and date, and periods missing in a region's span."""
+    checks = list(row_checks)
+    per_date = df.groupBy("region_code", date).agg(F.count("*").alias("n"), *[_count(pred).alias(name) for name, pred in row_checks.items()])
+    place = ordinal(F.col(date))
+    per_region = per_date.groupBy("region_code").agg(
+        F.sum(F.col("n") - 1).alias(duplicates),
+        F.greatest(F.max(place) - F.min(place) + 1 - F.count(date), F.lit(0)).alias(gaps),
+        *[F.sum(name).alias(name) for name in checks],
+    )
+    names = sorted([duplicates, gaps, *checks])
+    total = per_region.agg(*[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in names])
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failed_rows")) for name in names]))
+    result = total.select(each.alias("check")).select("check.*")
     return result.withColumn("passed", F.col("failed_rows") == 0).orderBy("check_name")
 
 
@@ -64,16 +50,16 @@ def unemployment_quality(staged: DataFrame) -> DataFrame:
     """duplicate_periods, invalid_values, missing_months, unexpected_source_ids."""
     return _suite(
         staged,
+        "period",
+        month_ordinal,
+        "duplicate_periods",
+        "missing_months",
         {
             "invalid_values": (F.col("unemployed_thousands") < 0)
             | (F.col("unemployment_rate_pct") < 0)
             | (F.col("unemployment_rate_pct") > 100),
             "unexpected_source_ids": F.col("source_table_id") != UNEMPLOYMENT.table_id,
         },
-        {
-            "duplicate_periods": _surplus(staged, ["region_code", "period"]),
-            "missing_months": _gaps(staged, "period", month_ordinal),
-        },
     )
 
 
@@ -81,16 +67,16 @@ def vacancy_quality(staged: DataFrame) -> DataFrame:
     """Duplicates, values, source IDs, missing quarters, status and quarter-end anchors."""
     return _suite(
         staged,
+        "quarter_end",
+        quarter_ordinal,
+        "duplicate_quarters",
+        "missing_quarters",
         {
             "invalid_quarter_ends": ~is_quarter_end(F.col("quarter_end")),
             "invalid_status": _invalid_status(),
             "invalid_values": F.col("unfilled_vacancies_thousands") < 0,
             "unexpected_source_ids": F.col("source_table_id") != VACANCIES.table_id,
         },
-        {
-            "duplicate_quarters": _surplus(staged, ["region_code", "quarter_end"]),
-            "missing_quarters": _gaps(staged, "quarter_end", quarter_ordinal),
-        },
     )
 
 
@@ -99,6 +85,10 @@ def wage_quality(staged: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataF
     growth = F.col("hourly_cao_wage_yoy_pct")
     return _suite(
         staged,
+        "period",
+        month_ordinal,
+        "duplicate_periods",
+        "missing_months",
         {
             "invalid_month_starts": F.dayofmonth("period") != 1,
             "invalid_status": _invalid_status(),
@@ -106,10 +96,6 @@ def wage_quality(staged: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataF
             "unexpected_null_growth": growth.isNull() & (F.year("period") != baseline_year),
             "unexpected_source_ids": F.col("source_table_id") != WAGES.table_id,
         },
-        {
-            "duplicate_periods": _surplus(staged, ["region_code", "period"]),
-            "missing_months": _gaps(staged, "period", month_ordinal),
-        },
     )
 
 
@@ -118,6 +104,10 @@ def cpi_quality(staged: DataFrame) -> DataFrame:
     inflation = F.col("cpi_inflation_yoy_pct")
     return _suite(
         staged,
+        "period",
+        month_ordinal,
+        "duplicate_periods",
+        "missing_months",
         {
             "invalid_month_starts": F.dayofmonth("period") != 1,
             "invalid_status": _invalid_status(),
@@ -125,10 +115,6 @@ def cpi_quality(staged: DataFrame) -> DataFrame:
             "unexpected_nulls": F.col("cpi_index_2025").isNull() | inflation.isNull(),
             "unexpected_source_ids": F.col("source_table_id") != CPI.table_id,
         },
-        {
-            "duplicate_periods": _surplus(staged, ["region_code", "period"]),
-            "missing_months": _gaps(staged, "period", month_ordinal),
-        },
     )
 
 
@@ -200,36 +186,45 @@ def _any_null(spec: SeriesSpec, columns: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns if c not in optional])
 
 
+def count_by_keys(df: DataFrame, key_sets: Sequence[Sequence[str]], *measures: Column) -> DataFrame:
+    """Rows per key of several key sets, counted in one pass: ``key_set`` (its place), the key columns, ``n`` and ``measures``.
+
+    Columns outside a key set are null in its rows. Keys with nulls are counted too.
+    """
+    columns = list(dict.fromkeys(c for keys in key_sets for c in keys))
+    # A grouping ID has a bit for every column that its key set leaves out, the first column highest.
+    ids = [sum(1 << at for at, c in enumerate(reversed(columns)) if c not in keys) for keys in key_sets]
+    counted = df.groupingSets(key_sets, *columns).agg(F.count("*").alias("n"), *measures, F.grouping_id().alias("_id"))
+    return counted.withColumn("key_set", F.array_position(F.array(*[F.lit(i).cast("bigint") for i in ids]), F.col("_id")) - 1).drop("_id")
+
+
+def has_key(key_sets: Sequence[Sequence[str]]) -> Column:
+    """Whether a row of ``count_by_keys`` has no null in its key."""
+    filled = [reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys]) for keys in key_sets]
+    return reduce(lambda a, b: a | b, [(F.col("key_set") == at) & whole for at, whole in enumerate(filled)])
+
+
 def constraint_violations(staged: dict[str, DataFrame]) -> DataFrame:
     """Rows per staging table and constraint that would block a load.
 
     duplicate_key, duplicate_source_period, null_value and out_of_range; all
-    sixteen rows are always present.
+    sixteen rows are always present. Each table is read once.
     """
     parts = []
     for spec in SERIES:
         df = staged[spec.name]
-        date = spec.date_column
-        row_counts = df.agg(
-            _count(_any_null(spec, df.columns)).alias("null_value"),
-            _count(_in_ranges(spec)).alias("out_of_range"),
-        )
-        dup_key = _surplus(df.where(F.col("region_code").isNotNull() & F.col(date).isNotNull()), ["region_code", date])
-        dup_source = _surplus(
-            df.where(F.col("region_code").isNotNull() & F.col("source_period").isNotNull()),
-            ["region_code", "source_period"],
-        )
-        parts += [
-            dup_key.select(F.lit("duplicate_key").alias("constraint_name"), "failed_rows"),
-            dup_source.select(F.lit("duplicate_source_period").alias("constraint_name"), "failed_rows"),
-            row_counts.select(F.lit("null_value").alias("constraint_name"), F.col("null_value").alias("failed_rows")),
-            row_counts.select(
-                F.lit("out_of_range").alias("constraint_name"), F.col("out_of_range").alias("failed_rows")
-            ),
-        ]
-        parts[-4:] = [
-            p.select(F.lit(spec.staging_table).alias("table_name"), "constraint_name",
-                     F.col("failed_rows").cast("bigint"))
-            for p in parts[-4:]
-        ]
+        key_sets = [["region_code", spec.date_column], ["region_code", "source_period"]]
+        nulls, ranges = _count(_any_null(spec, df.columns)).alias("nulls"), _count(_in_ranges(spec)).alias("ranges")
+        counted = count_by_keys(df, key_sets, nulls, ranges)
+        first = F.col("key_set") == 0
+        surplus = F.when(has_key(key_sets), F.col("n") - 1)
+        counts = {
+            "duplicate_key": F.when(first, surplus),
+            "duplicate_source_period": F.when(~first, surplus),
+            "null_value": F.when(first, F.col("nulls")),
+            "out_of_range": F.when(first, F.col("ranges")),
+        }
+        total = counted.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in counts.items()])
+        each = F.explode(F.array(*[F.struct(F.lit(name).alias("constraint_name"), F.col(name).alias("failed_rows")) for name in counts]))
+        parts.append(total.select(F.lit(spec.staging_table).alias("table_name"), each.alias("c")).select("table_name", "c.*"))
     return reduce(DataFrame.unionByName, parts)
