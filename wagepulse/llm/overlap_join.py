@@ -28,6 +28,7 @@ from wagepulse.llm.words import blocks, mix64, utf8
 COUNTER_BITS = 18
 BLOCK_RUNS = 1 << 20
 MEETINGS = 4  # columns that a similar pair shares at least, unless its sets are smaller
+IDS_SENT = 1 << 20  # IDs that are sent to all tasks; with more, both sides are dealt out
 SHORT = 64  # rows of a column whose pairs are counted one by one
 _OTHER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -132,6 +133,15 @@ def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt.groupBy("block").cogroup(central.groupBy("block")).applyInArrow(_multiply(percent), "a long, b long")
 
 
+def _only(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of a wide table with one of the ``ids``, whose one column names the key; few IDs go to the rows."""
+    return table.join(_sent_if_few(staged(ids.distinct(), "ids")), ids.columns[0], "left_semi")
+
+
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= IDS_SENT else ids
+
+
 def _columns(entries: DataFrame) -> DataFrame:
     """The ``run``, ``node``, ``size`` of columns with several rows, and how many ``rows`` each has."""
     lengths = entries.groupBy("run").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -211,13 +221,12 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
 
     crowded = columns.where(F.col("rows") > SHORT).select("node")
     wanted = pairs.select("node").union(pairs.select("centre")).union(crowded).distinct().join(sets, "node")
-    # Written down, their size is known before texts are moved: few of them go to the texts, many meet them.
     wanted = staged(wanted, "wanted-sets")
-    texts = known.join(wanted.select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id")
+    texts = _only(known, wanted.select(F.col("first_doc").alias("doc_id")))
     whole = texts.mapInArrow(_rare_first(run, counts), "one long, two long, runs array<long>")
-    whole = staged(whole.join(wanted, ["one", "two"]).select("node", "size", "runs"), "runs")
+    whole = staged(whole.join(_sent_if_few(wanted), ["one", "two"]).select("node", "size", "runs"), "runs")
 
-    neighbours = _columns(_neighbouring_runs(whole.join(crowded.distinct(), "node"), percent).distinct())
+    neighbours = _columns(_neighbouring_runs(_only(whole, crowded), percent).distinct())
     pairs = pairs.union(_meeting(neighbours, percent, F.ceil(F.col("larger") * (2 * percent - 100) / 100) - 1))
     long = _with_central_row(neighbours.where(F.col("rows") > SHORT))
     pairs = pairs.union(long.where("node <> centre").select("centre", "node"))
@@ -226,8 +235,11 @@ def overlap_groups(docs: DataFrame, run: int = 5, percent: int = 80) -> DataFram
     placed = long.join(roots, "node", "left").select("run", "node", "centre", F.coalesce("root", "node").alias("root"))
     mixed = placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("run")
     unsettled = placed.join(mixed, "run").select("centre", F.col("node").alias("doc_id"), "root").distinct()
-    candidates = sharing_changes(unsettled, whole.withColumnRenamed("node", "doc_id"), percent)
-    late = staged(overlapping(candidates.toDF("centre", "node"), whole, percent), "late-links")
+    unsettled = staged(unsettled, "unsettled")
+    open_sets = _only(whole, unsettled.select(F.col("doc_id").alias("node")).union(unsettled.select("centre")))
+    open_sets = staged(open_sets, "open-sets")
+    candidates = sharing_changes(unsettled, open_sets.withColumnRenamed("node", "doc_id"), percent)
+    late = staged(overlapping(candidates.toDF("centre", "node"), open_sets, percent), "late-links")
     if not late.isEmpty():
         roots = components(roots.union(late))
 
