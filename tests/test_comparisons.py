@@ -78,3 +78,21 @@ def test_vacancy_rate_from_landed_tables(spark, tmp_path):
     })
     out = StatsBuild(spark, folder, materialize=False).vacancy_rate().collect()
     assert [tuple(r) for r in out] == [("NT00", day("2024-03-31"), 5.0, 95.0, 5.0, False)]
+
+
+def test_movement_of_the_beveridge_curve(spark):
+    ends = ["2023-03-31", "2023-06-30", "2023-09-30", "2024-03-31", "2024-06-30", "2024-09-30", "2024-12-31"]
+    vacancies, jobless = [2.0, 2.0, 2.0, 4.0, 1.0, 2.0, 0.0], [5.0, 5.0, 5.0, 4.0, 5.5, 6.0, 6.0]
+    v = spark.createDataFrame([("A", day(e), x, False) for e, x in zip(ends, vacancies)], "region_code string, quarter_end date, unfilled_vacancies_thousands double, is_provisional boolean")
+    j = spark.createDataFrame([("A", day(e), 100.0 - x if x else 0.0) for e, x in zip(ends, vacancies)], "region_code string, quarter_end date, filled_jobs_thousands double")
+    # The rate of a quarter's first month never counts.
+    months = [("A", day(e[:8] + "01"), x) for e, x in zip(ends, jobless)] + [("A", day("2024-01-01"), 99.0), ("A", day("2025-01-01"), 1.0)]
+    u = spark.createDataFrame(months, "region_code string, period date, unemployment_rate_pct double")
+    out = [tuple(r)[2:7] for r in comparisons.beveridge_curve(v, j, u).orderBy("quarter_end").collect()]
+    assert out[:3] == [(2.0, 5.0, None, None, None)] * 3
+    assert out[3:] == [
+        (4.0, 4.0, 2.0, -1.0, "tighter"),
+        (1.0, 5.5, -1.0, 0.5, "looser"),
+        (2.0, 6.0, 0.0, 1.0, "mixed"),
+        (None, 6.0, None, None, None),
+    ]

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.landing_builder import envelope, metadata, write_landing
-from wagepulse.operators.editions import real_wage_verdict_revisions
+from wagepulse.operators.editions import real_wage_verdict_revisions, unbroken
 from wagepulse.operators.marts import fct_wages_prices
 from wagepulse.operators.normalize import normalize
 from wagepulse.plans import incremental
+from wagepulse.plans.build import StatsBuild
 from wagepulse.plans.incremental import refresh_incrementally
 from wagepulse.sources.landing import Landing
 from wagepulse.sources.warehouse import Warehouse
@@ -144,7 +145,30 @@ def test_revisions_equal_the_editions_one_by_one(landing, rebuilt, spark):
     assert any(r[-1] for r in got) and any(r[-2] > 1 for r in got)
 
 
+def test_headline_versions_equal_the_editions_one_by_one(spark, landing, rebuilt):
+    schemas = {s.name: normalize(landing, s).schema for s in SERIES}
+    editions = {}
+    for month in MONTHS:
+        staging = {s.name: spark.createDataFrame(rebuilt[month, s.name], schemas[s.name]) for s in SERIES}
+        for r in StatsBuild(spark, landing.folder, staging, materialize=False).dashboard_kpis().collect():
+            editions[r.region_code, month] = tuple(r)[1:]
+    versions = sorted(map(tuple, StatsBuild(spark, landing.folder, materialize=False).headline_history().collect()))
+    held = {(v[0], m): v[3:] for v in versions for m in MONTHS if v[1] <= m and (v[2] is None or m < v[2])}
+    assert held == editions and len(versions) > 3
+    # Versions that touch differ, so none is split.
+    assert all(a[3:] != b[3:] for a, b in zip(versions, versions[1:]) if (a[0], a[2]) == (b[0], b[1]))
+
+
+def test_changed_back_or_interrupted_rows_are_versions_of_their_own(spark):
+    months = [dt.date(2024, m, 1) for m in range(1, 8)]
+    values = ["a", "a", "b", "a", None, None, "a"]
+    spans = spark.createDataFrame([("R", m, m, v) for m, v in zip(months, values) if m.month != 2], "region_code string, first_month date, last_month date, value string")
+    got = [(r.value, r.first_month.month, r.last_month.month) for r in unbroken(spans, "value").orderBy("first_month").collect()]
+    assert got == [("a", 1, 1), ("b", 3, 3), ("a", 4, 4), (None, 5, 6), ("a", 7, 7)]
+
+
 def test_empty_landing(spark, tmp_path):
     nothing = Landing(spark, write_landing(str(tmp_path / "zone"), {}))
     assert refresh_incrementally(nothing, Warehouse(spark, str(tmp_path / "store"))).count() == 0
     assert real_wage_verdict_revisions(nothing).count() == 0
+    assert StatsBuild(spark, nothing.folder, materialize=False).headline_history().count() == 0

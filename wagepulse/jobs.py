@@ -20,10 +20,11 @@ from wagepulse.plans import landed_pages, refresh
 from wagepulse.plans.build import StatsBuild
 from wagepulse.plans.incremental import refresh_incrementally
 from wagepulse.session import configure, work_dir
-from wagepulse.sources import csv, odata
+from wagepulse.sources import csv, odata, odata_select
 from wagepulse.sources.landing import Landing, landing_digest
+from wagepulse.sources.odata_select import Request
 from wagepulse.sources.warehouse import Warehouse
-from wagepulse.streaming import current_snapshots, track_current_snapshots
+from wagepulse.streaming import current_snapshots, track_current_snapshots, track_fetches, tracked_fetches
 
 # An analyst question over the marts: per region and year, how often real
 # wages fell and how tight the labour market was at year end.
@@ -38,6 +39,28 @@ LEFT JOIN fct_vacancies v
   ON v.region_code = w.region_code AND v.quarter_end = make_date(CAST(w.calendar_year AS INT), 12, 31)
 """
 
+# Observations wanted of each source table: recent vacancies, monthly prices of
+# all items, negotiated wages around the turn of a year, and high unemployment
+# outside the national total.
+SOURCE_REQUESTS = {
+    "84545ENG": Request(
+        ["Periods", "VacanciesSeasonallyAdjustedUnfilled_1"],
+        "Periods eq '2025KW01' or Periods eq '2025KW02' or Periods eq '2025KW03'",
+    ),
+    "86141ENG": Request(
+        ["Periods", "CPI_1", "AnnualRateOfChangeCPI_5"],
+        "ExpenditureCategories eq 'T001112  ' and substringof('MM', Periods)",
+    ),
+    "85663ENG": Request(
+        ["Periods", "HourlyCaoWagesInclSpecialPayments_4"],
+        "Version eq 'A045600   ' and (Periods eq '2025MM12' or Periods eq '2026MM01')",
+    ),
+    "80590ENG": Request(
+        ["RegionS", "Periods", "SeasonallyAdjusted_8"],
+        "not (SeasonallyAdjusted_8 lt 6.5 or RegionS eq 'NT00')",
+    ),
+}
+
 
 @lru_cache(maxsize=8)
 def _build_of(spark: SparkSession, folder: str, digest: str) -> StatsBuild:
@@ -80,6 +103,19 @@ def extract_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
     return odata.extract_typed_fields(_build(spark, folder).landing.odata_pages)
 
 
+def select_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the source requests from landed pages."""
+    return odata_select.select_landed_rows(_build(spark, folder).landing.odata_pages, SOURCE_REQUESTS)
+
+
+def fetch_acceptance_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge retrievals as their pages land; a rerun reads new pages only."""
+    configure(spark)
+    state = work_dir(spark, f"streams/fetch-acceptance/{_folder_key(folder)}")
+    track_fetches(spark, folder, state)
+    return tracked_fetches(spark, state)
+
+
 def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).read_snapshot()
 
@@ -142,6 +178,10 @@ def real_wage_verdict_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return editions.real_wage_verdict_revisions(Landing(configure(spark), folder))
 
 
+def headline_history(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).headline_history()
+
+
 def region_key_isolation(spark: SparkSession, folder: str) -> DataFrame:
     """Does any region's result depend on other regions?"""
     return _build(spark, folder).region_key_isolation()
@@ -216,6 +256,18 @@ def vacancy_rate(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).vacancy_rate()
 
 
+def beveridge_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).beveridge_curve()
+
+
+def turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).turning_points()
+
+
+def unemployment_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).unemployment_forecast()
+
+
 def regional_real_wage_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).regional_real_wage_dispersion()
 
@@ -363,6 +415,10 @@ def quarterly_measures(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).quarterly_measures()
 
 
+def measures_by_selection(spark: SparkSession, folder: str) -> DataFrame:
+    return _build(spark, folder).measures_by_selection()
+
+
 def real_wage_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).real_wage_outcomes()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wagepulse.functions.formulas import vacancy_rate as rate
 from wagepulse.functions.numeric import round_half_away, safe_divide
-from wagepulse.functions.periods import month_ordinal
+from wagepulse.functions.periods import month_ordinal, quarter_ordinal
 from wagepulse.spec import NATIONAL_TOTAL
 
 
@@ -31,6 +31,45 @@ def vacancy_rate(vacancies: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def beveridge_curve(vacancies: DataFrame, jobs: DataFrame, unemployment: DataFrame) -> DataFrame:
+    """Vacancy rate beside unemployment rate, per region and quarter, and how both moved over a year.
+
+    ``unemployment`` counts with the quarter's final month; quarters that lack
+    a series are left out. Both rates up (``outward``) means that people and
+    jobs match worse; one up and one down is a ``tighter`` or ``looser`` market.
+    """
+    final_month = unemployment.select("region_code", F.col("period").alias("final_month"), "unemployment_rate_pct")
+    quarters = vacancy_rate(vacancies, jobs).withColumn("final_month", F.trunc("quarter_end", "month")).join(final_month, ["region_code", "final_month"])
+    year_before = Window.partitionBy("region_code").orderBy(quarter_ordinal(F.col("quarter_end"))).rangeBetween(-4, -4)
+
+    def change(rate: str) -> F.Column:
+        return round_half_away(F.col(rate) - F.first(rate).over(year_before), 2)
+
+    up, more_jobless = F.col("vacancy_change_pp") > 0, F.col("unemployment_change_pp") > 0
+    movement = (
+        F.when(F.col("vacancy_change_pp").isNull() | F.col("unemployment_change_pp").isNull(), F.lit(None))
+        .when((F.col("vacancy_change_pp") == 0) | (F.col("unemployment_change_pp") == 0), "mixed")
+        .when(up & more_jobless, "outward")
+        .when(up, "tighter")
+        .when(more_jobless, "looser")
+        .otherwise("inward")
+    )
+    return (
+        quarters.withColumns({"vacancy_change_pp": change("vacancy_rate_pct"), "unemployment_change_pp": change("unemployment_rate_pct")})
+        .withColumn("movement", movement)
+        .select(
+            "region_code",
+            "quarter_end",
+            "vacancy_rate_pct",
+            "unemployment_rate_pct",
+            "vacancy_change_pp",
+            "unemployment_change_pp",
+            "movement",
+            "is_provisional",
+        )
+    )
+
+
 def regional_real_wage_dispersion(wages_prices: DataFrame) -> DataFrame:
     """Per month, the spread of real wage growth over the regions, the national total left out.
 

@@ -10,6 +10,8 @@ landed rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from wagepulse.functions.numeric import round_half_away
 from wagepulse.operators.normalize import passing_envelopes, staging_rows
 from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, metadata_envelopes, metadata_statuses
 from wagepulse.sources.landing import Landing
-from wagepulse.spec import CPI, WAGES, SeriesSpec
+from wagepulse.spec import CPI, SERIES, WAGES, SeriesSpec
 
 
 def months_between(first: Column | str, last: Column | str) -> Column:
@@ -77,18 +79,72 @@ def choices(candidates: DataFrame, last_month) -> DataFrame:
     end = F.least(F.coalesce(F.add_months("until_month", -1), F.lit(last_month)), F.lit(last_month))
     months = spans.where(F.col("from_month") <= end).select("region_code", "newest", months_between("from_month", end).alias("month"))
     months = months.groupBy("region_code", "month").agg(F.max("newest").alias("newest"))
-    months = months.select("region_code", "month", F.col("newest.snapshot_id").alias("snapshot_id"))
-    order = Window.partitionBy("region_code").orderBy("month")
-    continues = (F.lag("snapshot_id").over(order) == F.col("snapshot_id")) & (F.lag("month").over(order) == F.add_months("month", -1))
-    marked = months.withColumn("starts", (~F.coalesce(continues, F.lit(False))).cast("int"))
+    month = F.col("month")
+    return unbroken(months.select("region_code", month.alias("first_month"), month.alias("last_month"), F.col("newest.snapshot_id").alias("snapshot_id")), "snapshot_id")
+
+
+def unbroken(spans: DataFrame, *values: str) -> DataFrame:
+    """Spans of a region that follow each other without a gap and agree in ``values`` (null equals null), as one.
+
+    Takes and returns region_code, ``values``, first_month and last_month.
+    """
+    order = Window.partitionBy("region_code").orderBy("first_month")
+    value = F.struct(*values)
+    continues = F.lag(value).over(order).eqNullSafe(value) & (F.lag("last_month").over(order) == F.add_months("first_month", -1))
+    marked = spans.withColumn("starts", (~F.coalesce(continues, F.lit(False))).cast("int"))
     return (
         marked.withColumn("interval", F.sum("starts").over(order))
-        .groupBy("region_code", "interval", "snapshot_id")
-        .agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+        .groupBy("region_code", "interval", *values)
+        .agg(F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month"))
         .drop("interval")
     )
 
 
+def staging_by_span(landing: Landing) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """What staging held of each region over time: spans of editions, and a staging table per series.
+
+    A span is a run of months in which all four series have a choice and none
+    changes: region_code, first_month, last_month and ``span``. In the staging
+    tables ``span`` stands in place of the region code, so every mart that keeps
+    regions apart gives one result per span.
+    """
+    _, last = edition_bounds(landing)
+    runs = landed_metadata(landing)
+    metadata = metadata_of(landing, runs)
+    rows, months = {}, []
+    for spec in SERIES:
+        evaluated = evaluate_rows(landing, spec, metadata if spec.uses_status else None)
+        candidates = passing_envelopes(evaluated).join(envelope_months(landing, spec, runs), "snapshot_id")
+        month = months_between("first_month", "last_month").alias("month")
+        months.append(choices(candidates, last).select("region_code", month, F.lit(spec.name).alias("series"), "snapshot_id"))
+        rows[spec.name] = staging_rows(spec, evaluated.where("kept"), "snapshot_id")
+    names = [spec.name for spec in SERIES]
+    of_series = [F.max(F.when(F.col("series") == name, F.col("snapshot_id"))).alias(name) for name in names]
+    editions = reduce(DataFrame.union, months).groupBy("region_code", "month").agg(*of_series).dropna(subset=names)
+    spans = unbroken(editions.withColumns({"first_month": F.col("month"), "last_month": F.col("month")}), *names)
+    spans = spans.withColumn("span", F.concat_ws("@", "region_code", "first_month"))
+
+    def by_span(name: str) -> DataFrame:
+        choice = spans.select("region_code", F.col(name).alias("snapshot_id"), "span")
+        staged = rows[name].join(choice, ["region_code", "snapshot_id"])
+        return staged.drop("region_code", "snapshot_id").withColumnRenamed("span", "region_code")
+
+    return spans.select("region_code", "first_month", "last_month", "span"), {name: by_span(name) for name in names}
+
+
+def headline_history(spans: DataFrame, kpis: DataFrame, last_edition: Column) -> DataFrame:
+    """Every version of each region's headline row, with the months in which it was valid.
+
+    ``kpis`` holds the headline row of each span. Spans that follow each other
+    with equal rows are one version. ``valid_to`` is exclusive, and null for the
+    version that stands in ``last_edition``.
+    """
+    values = [c for c in kpis.columns if c != "region_code"]
+    versions = unbroken(spans.join(kpis.withColumnRenamed("region_code", "span"), "span"), *values)
+    ends = F.when(F.col("last_month") != last_edition, F.add_months("last_month", 1))
+    return versions.select("region_code", F.col("first_month").alias("valid_from"), ends.alias("valid_to"), *values)
+
+
 def real_wage_verdict_revisions(landing: Landing) -> DataFrame:
     """First and latest published real wage growth per region and month, and whether revisions reversed its sign.
 

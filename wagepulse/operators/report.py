@@ -11,12 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wagepulse.functions.numeric import safe_divide
 from wagepulse.functions.periods import month_label
 
 NOT_AVAILABLE = "not available"
 NO_DATA = "No data for this selection"
 CPI_ONLY = "CPI only for this selection"
 SEP = " · "
+ALL_DIRECTIONS = "All"
 
 
 def headline_measures(kpis: DataFrame) -> DataFrame:
@@ -150,6 +152,68 @@ def quarterly_measures(quarterly: DataFrame) -> DataFrame:
     )
 
 
+def measures_by_selection(monthly_directions: DataFrame, quarterly: DataFrame) -> DataFrame:
+    """Monthly and quarterly measures for every selection that a report offers.
+
+    One row per region, unbroken range of its calendar years, and direction
+    (All, Non-negative or Negative). ``share`` is the direction's part of the
+    range's months that have one. Rows are first reduced to sums and counts per
+    year and direction; a range adds up its years, so the work after the first
+    step depends on the number of years, not of rows.
+    """
+    monthly = {
+        "unemployment_rate": F.col("unemployment_rate_pct") / 100,
+        "unemployed_thousands": F.col("unemployed_thousands"),
+        "nominal_wage_growth": F.col("hourly_cao_wage_yoy_pct") / 100,
+        "cpi_inflation": F.col("cpi_inflation_yoy_pct") / 100,
+        "real_wage_growth": F.col("real_wage_growth_pct") / 100,
+    }
+    per_quarter = ["vacancies_per_100_unemployed", "unfilled_vacancies_thousands", "tightness_change_qoq"]
+
+    def totals(values: dict[str, F.Column]) -> list[F.Column]:
+        return [part for name, value in values.items() for part in (F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_n"))]
+
+    # Every row is offered to each direction, so that selections without rows are listed too.
+    direction = F.col("real_wage_direction")
+    selected = F.coalesce((F.col("direction") == ALL_DIRECTIONS) | (F.col("direction") == direction), F.lit(False))
+    years = (
+        monthly_directions.withColumn("direction", F.explode(F.array(*map(F.lit, (ALL_DIRECTIONS, "Non-negative", "Negative")))))
+        .groupBy("region_code", F.col("calendar_year").cast("bigint").alias("year"), "direction")
+        .agg(
+            F.count_if(selected).alias("months"),
+            F.count(direction).alias("with_direction"),
+            *totals({name: F.when(selected, value) for name, value in monthly.items()}),
+        )
+    )
+    quarters = quarterly.groupBy("region_code", F.year("quarter_end").cast("bigint").alias("year")).agg(
+        F.count("*").alias("quarters"), *totals({name: F.col(name) for name in per_quarter})
+    )
+    listed = F.collect_set("year").over(Window.partitionBy("region_code"))
+    ranges = (
+        years.join(quarters, ["region_code", "year"], "left")
+        .withColumn("years", listed)
+        .withColumn("first_year", F.explode(F.filter("years", lambda y: y <= F.col("year"))))
+        .withColumn("last_year", F.explode(F.filter("years", lambda y: y >= F.col("year"))))
+    )
+    added = [c for c in ranges.columns if c not in ("region_code", "year", "years", "direction", "first_year", "last_year")]
+    ranges = ranges.groupBy("region_code", "first_year", "last_year", "direction").agg(*[F.sum(c).alias(c) for c in added])
+
+    def mean(name: str) -> F.Column:
+        return safe_divide(F.col(f"{name}_sum"), F.col(f"{name}_n")).alias(name)
+
+    return ranges.select(
+        "region_code",
+        "first_year",
+        "last_year",
+        "direction",
+        "months",
+        F.when(F.col("direction") != ALL_DIRECTIONS, safe_divide(F.col("months"), F.col("with_direction"))).alias("share"),
+        *map(mean, monthly),
+        F.coalesce("quarters", F.lit(0)).alias("quarters"),
+        *map(mean, per_quarter),
+    )
+
+
 def real_wage_outcomes(monthly_directions: DataFrame) -> DataFrame:
     """Months per region and direction, with the direction's share of months with data."""
     counts = (

@@ -13,8 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagepulse.operators import audit, comparisons, datatests, marts, quality, report, summaries
+from wagepulse.operators import audit, comparisons, cycles, datatests, editions, forecast, marts, quality, report, summaries
 from wagepulse.operators.datatests import DIRECTION_VALUES, STATUS_VALUES
 from wagepulse.operators.isolation import envelope_copies, landing_by_region, region_differences
 from wagepulse.operators.normalize import staging_from_evaluated
@@ -238,6 +239,15 @@ class StatsBuild:
         }
         return region_differences({name: (getattr(self, name)(), getattr(alone, name)(), key) for name, key in keys.items()})
 
+    def headline_history(self) -> DataFrame:
+        """The headline rows of all editions, from one build in which each span of editions is a region."""
+        spans, staging = editions.staging_by_span(self.landing)
+        if self.materialize:
+            spans = written_once(spans, f"{self._staging_folder}/edition_spans")
+            staging = {name: written_once(df, f"{self._staging_folder}/editions_{name}") for name, df in staging.items()}
+        kpis = self.with_staging(staging).dashboard_kpis()
+        return editions.headline_history(spans, kpis, F.lit(editions.edition_bounds(self.landing)[1]))
+
     # -- annual summaries --------------------------------------------------------
     def unemployment_annual_summary(self) -> DataFrame:
         return summaries.unemployment_annual_summary(self.unemployment)
@@ -406,6 +416,9 @@ class StatsBuild:
     def quarterly_measures(self) -> DataFrame:
         return report.quarterly_measures(self.dashboard_quarterly_tightness())
 
+    def measures_by_selection(self) -> DataFrame:
+        return report.measures_by_selection(self.real_wage_direction(), self.dashboard_quarterly_tightness())
+
     def real_wage_outcomes(self) -> DataFrame:
         return report.real_wage_outcomes(self.real_wage_direction())
 
@@ -420,6 +433,23 @@ class StatsBuild:
         self.prepare(VACANCIES, JOBS)
         return comparisons.vacancy_rate(self.vacancies, self.staging(JOBS))
 
+    def beveridge_curve(self) -> DataFrame:
+        self.prepare(VACANCIES, JOBS, UNEMPLOYMENT)
+        return comparisons.beveridge_curve(self.vacancies, self.staging(JOBS), self.unemployment)
+
+    def turning_points(self) -> DataFrame:
+        """When unemployment and tightness turned."""
+        self.prepare(UNEMPLOYMENT, VACANCIES)
+
+        def series(df: DataFrame, date: str, measure: str) -> DataFrame:
+            return df.select("region_code", F.lit(measure).alias("measure"), F.col(date).alias("period"), F.col(measure).alias("value"))
+
+        rate = series(self.unemployment, "period", "unemployment_rate_pct")
+        return cycles.turning_points(rate.union(series(self.fct_vacancies(), "quarter_end", "vacancies_per_100_unemployed")))
+
+    def unemployment_forecast(self) -> DataFrame:
+        return forecast.unemployment_forecast(self.unemployment)
+
     def regional_real_wage_dispersion(self) -> DataFrame:
         return comparisons.regional_real_wage_dispersion(self.fct_wages_prices())
 

@@ -8,6 +8,7 @@ parsed with Spark's VARIANT functions, so JSON kinds stay exact: the text
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,11 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     # A page landed twice keeps its first landing; only the small keys are
     # aggregated, and the bodies pass through a semi-join untouched.
     first_landing = pages.groupBy("fetch_id", "page_no").agg(F.min("page_id").alias("page_id"))
-    distinct = pages.join(first_landing, ["fetch_id", "page_no", "page_id"], "left_semi")
+    return page_results(pages.join(first_landing, ["fetch_id", "page_no", "page_id"], "left_semi"))
+
+
+def page_results(pages: DataFrame, *extra: str) -> DataFrame:
+    """The parse results of every landed page on its own, as in ``parsed_pages``, followed by ``extra`` columns."""
     doc = F.try_parse_json(F.col("body"))
     # The parser stops after the first value. A body that is one value and
     # nothing else also parses as the only item of a list and as a field.
@@ -66,7 +71,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     field = F.try_parse_json(F.concat(F.lit('{"d":'), "body", F.lit("}")))
     whole = F.coalesce((F.size(alone) == 1) & field.isNotNull(), F.lit(False))
     too_large = F.octet_length("body") > LARGEST_PAGE_BYTES
-    parsed = distinct.select("fetch_id", "table_id", "page_no", "page_id", doc.alias("doc"), whole.alias("whole"), too_large.alias("too_large"))
+    parsed = pages.select("fetch_id", "table_id", "page_no", "page_id", *extra, doc.alias("doc"), whole.alias("whole"), too_large.alias("too_large"))
     value = F.try_variant_get(F.col("doc"), "$.value", "variant")
     primary = F.try_variant_get(F.col("doc"), '$["@odata.nextLink"]', "variant")
     secondary = F.try_variant_get(F.col("doc"), '$["odata.nextLink"]', "variant")
@@ -75,6 +80,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         "table_id",
         "page_no",
         "page_id",
+        *extra,
         "too_large",
         (F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)) & F.col("whole")).alias("is_object"),
         F.coalesce(F.schema_of_variant(value).startswith("ARRAY"), F.lit(False)).alias("value_is_list"),
@@ -102,6 +108,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         F.when(F.col("value_is_list"), F.size("items")).alias("n_items"),
         page_rule.alias("page_rule"),
         F.coalesce(has_link, F.lit(False)).alias("has_link"),
+        *extra,
     )
 
 
@@ -164,9 +171,9 @@ def accepted_items(pages: DataFrame, verdicts: DataFrame | None = None) -> DataF
     return rows.select("fetch_id", "table_id", (F.col("offset") + F.col("pos")).cast("int").alias("item"), "row")
 
 
-def _field_list() -> Column:
+def _field_list(tables: Mapping[str, Sequence[str]]) -> Column:
     chosen = None
-    for table_id, fields in TABLE_FIELDS.items():
+    for table_id, fields in tables.items():
         arr = F.array(*[F.lit(f) for f in fields])
         chosen = F.when(F.col("table_id") == table_id, arr) if chosen is None else chosen.when(
             F.col("table_id") == table_id, arr
@@ -174,30 +181,50 @@ def _field_list() -> Column:
     return chosen.otherwise(F.array(*[F.lit(f) for f in COMMON_FIELDS]))
 
 
+def as_text(value: Column) -> Column:
+    """The value of a JSON string, null for every other kind."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def is_number(value: Column) -> Column:
+    """Whether a JSON value is an integer or a decimal number."""
+    schema = F.schema_of_variant(value)
+    return schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL")
+
+
+def as_number(value: Column) -> Column:
+    """The value of a JSON number, null for every other kind."""
+    return F.when(is_number(value), F.try_variant_get(value, "$", "double"))
+
+
 def extract_typed_fields(pages: DataFrame) -> DataFrame:
     """One row per (fetch_id, item, field) with its JSON kind and typed value.
 
     kind: number (JSON integer or decimal), string, null, absent or other.
     """
-    items = accepted_items(pages).select("fetch_id", "item", "row", F.explode(_field_list()).alias("field"))
+    return typed_fields(accepted_items(pages), TABLE_FIELDS).drop("table_id")
+
+
+def typed_fields(items: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The fields that ``tables`` lists for each row's table, typed as in ``extract_typed_fields``."""
+    items = items.select("fetch_id", "table_id", "item", "row", F.explode(_field_list(tables)).alias("field"))
     value = F.expr("try_variant_get(row, concat('$[\"', field, '\"]'), 'variant')")
-    typed = items.select("fetch_id", "item", "field", value.alias("value"))
-    schema = F.schema_of_variant("value")
-    is_number = schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | schema.startswith("DECIMAL")
+    typed = items.select("fetch_id", "table_id", "item", "field", value.alias("value"))
     kind = (
         F.when(F.col("value").isNull(), "absent")
         .when(F.is_variant_null("value"), "null")
-        .when(is_number, "number")
-        .when(schema == "STRING", "string")
+        .when(is_number(F.col("value")), "number")
+        .when(F.schema_of_variant("value") == "STRING", "string")
         .otherwise("other")
     )
     return typed.select(
         "fetch_id",
+        "table_id",
         "item",
         "field",
         kind.alias("kind"),
-        F.when(schema == "STRING", F.try_variant_get("value", "$", "string")).alias("text_value"),
-        F.when(is_number, F.try_variant_get("value", "$", "double")).alias("number_value"),
+        as_text(F.col("value")).alias("text_value"),
+        as_number(F.col("value")).alias("number_value"),
     )
 
 

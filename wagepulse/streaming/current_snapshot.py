@@ -16,27 +16,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagepulse.session import exists, is_folder
+from wagepulse.session import exists
 from wagepulse.sources.envelopes import OBSERVATIONS, envelopes
-from wagepulse.sources.landing import LANDING_SCHEMAS, landed_files, read_table
+from wagepulse.sources.landing import read_table
 from wagepulse.spec import SERIES
+from wagepulse.streaming.landed import stream_landed
 
 KEPT = "snapshot_id bigint, table_id string, retrieved_at timestamp, landed_at timestamp"
-SEEN = "path string, modificationTime timestamp"
-
-
-def _check_unchanged(spark: SparkSession, landing_folder: str, seen_dir: str) -> None:
-    """Fail if an envelope file that was already streamed has changed: a stream reads each file once."""
-    files = landed_files(spark, landing_folder, ["snapshots"]).select("path", "modificationTime")
-    if exists(spark, seen_dir):
-        seen = spark.read.schema(SEEN).parquet(seen_dir).withColumnRenamed("modificationTime", "seen_time")
-        changed = seen.join(files, "path").groupBy("path").agg(
-            F.max("seen_time").alias("seen_time"), F.max("modificationTime").alias("now")
-        )
-        first = changed.where("seen_time <> now").first()
-        if first is not None:
-            raise RuntimeError(f"{first['path']} was rewritten after it was streamed; land new envelopes as new files")
-    files.write.mode("append").parquet(seen_dir)
 
 
 def track_current_snapshots(
@@ -52,7 +38,6 @@ def track_current_snapshots(
     seen. Run it again after new files land, or after a stop: finished batches
     are skipped and an unfinished one is redone in place.
     """
-    _check_unchanged(spark, landing_folder, os.path.join(state_folder, "files"))
     kept_dir = os.path.join(state_folder, "envelopes")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -65,22 +50,7 @@ def track_current_snapshots(
             os.path.join(kept_dir, f"batch={batch_id}")
         )
 
-    stream = spark.readStream.schema(LANDING_SCHEMAS["snapshots"]).option("maxFilesPerTrigger", max_files_per_trigger)
-    table = f"{landing_folder.rstrip('/')}/snapshots.parquet"
-    if is_folder(spark, table):
-        stream = stream.parquet(table)
-    else:
-        # A stream reads folders only, so a single file is picked from its folder.
-        stream = stream.option("pathGlobFilter", "snapshots.parquet").parquet(landing_folder)
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", os.path.join(state_folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    stream_landed(spark, landing_folder, "snapshots", state_folder, write_batch, max_files_per_trigger=max_files_per_trigger)
 
 
 def current_snapshots(spark: SparkSession, landing_folder: str, state_folder: str) -> DataFrame:
