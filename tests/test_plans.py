@@ -47,6 +47,16 @@ def test_raw_scan_is_pruned_and_filtered(spark, data_dir):
     assert "ReadSchema: struct<snapshot_id:bigint,table_id:string,resource:string,retrieved_at_utc:string>" in plan
 
 
+def test_staging_judges_envelopes_where_their_rows_lie(spark, data_dir):
+    from wagepulse.plans.build import StatsBuild
+    from wagepulse.spec import CPI
+
+    build = StatsBuild(spark, os.path.join(data_dir, "sf0.001"), materialize=False)
+    plan = build.staging(CPI)._jdf.queryExecution().executedPlan().toString()
+    # A window would sort every landed row.
+    assert "Window" not in plan
+
+
 def test_top_regions_limit_before_shuffle(spark, data_dir):
     plan = _plan(jobs.regional_tightness_ranking(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan
