@@ -4,7 +4,7 @@ import pytest
 
 from tests.landing_builder import envelope, write_landing
 from wagepulse.operators.normalize import passing_envelopes
-from wagepulse.operators.validate import evaluate_rows, judged_envelopes
+from wagepulse.operators.validate import PeriodMetadata, evaluate_rows, judged_envelopes, status_blocks
 from wagepulse.sources.landing import Landing
 from wagepulse.spec import UNEMPLOYMENT
 
@@ -34,3 +34,13 @@ def test_judgement_equals_the_rules_row_by_row(spark, tmp_path, start):
     by_row = sorted(map(tuple, passing_envelopes(evaluate_rows(landing, UNEMPLOYMENT)).collect()))
     assert sorted(map(tuple, passing_envelopes(judged_envelopes(landing, UNEMPLOYMENT)).collect())) == by_row
     assert [r[0] for r in by_row] == ["copies", "good", "repeated before the cutoff", "whole"]
+
+
+def test_metadata_joins_as_one_row_per_block_of_periods(spark):
+    labels = {"2015MM01": "Definitief", "2015MM02": "Voorlopig", "2015MM03": "Onbekend", "2015KW01": "Definitief"}
+    rows = [(7, code, labels.get(code, "Definitief"), True) for code in [*CODES, "2015KW01"]]
+    statuses = spark.createDataFrame(rows, "meta_snapshot_id bigint, status_key string, source_status string, status_found boolean")
+    blocks = status_blocks(UNEMPLOYMENT, PeriodMetadata(None, statuses)).collect()
+    assert len(blocks) <= len(CODES) // 64 + 1
+    counts = [sum((getattr(b, name) % 2**64).bit_count() for b in blocks) for name in ("listed", "known", "provisional")]
+    assert counts == [len(CODES), len(CODES) - 1, 1]
