@@ -6,3 +6,13 @@ def test_well_compressed_tables_are_not_broadcast(spark, tmp_path):
         spark.range(400_000).write.parquet(str(tmp_path / name))
     a, b = (spark.read.parquet(str(tmp_path / name)) for name in "ab")
     assert "BroadcastHashJoin" not in a.join(b, "id")._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_a_task_reads_a_bounded_share_of_large_files(spark, tmp_path):
+    path = str(tmp_path / "values")
+    spark.range(0, 5_000_000, 1, 1).selectExpr("rand(1) value").write.parquet(path)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
