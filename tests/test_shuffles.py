@@ -1,9 +1,10 @@
-"""Rows move between tasks once: chosen envelopes are found before."""
+"""Rows move between tasks once: chosen envelopes are found before, and marts are joined once."""
 
 import re
 
-from tests.landing_builder import write_landing
+from tests.landing_builder import envelope, metadata, write_landing
 from wagepulse.operators.validate import metadata_envelopes, of_likely_envelopes, supplied_rows
+from wagepulse.plans.build import StatsBuild
 from wagepulse.sources.landing import Landing
 from wagepulse.spec import CPI
 
@@ -36,3 +37,20 @@ def test_copies_are_removed_where_the_join_has_put_them(spark, tmp_path):
 def test_metadata_rows_are_dealt_out_by_envelope_only(spark, tmp_path):
     landing = Landing(spark, write_landing(str(tmp_path), {}))
     assert not [keys for keys in _dealt_by(metadata_envelopes(landing)) if "period_key" in keys]
+
+
+def test_reports_read_the_stored_mart(spark, tmp_path):
+    snapshots = [envelope(1, 1, "80590ENG"), envelope(2, 2, "86141ENG"), envelope(3, 2, "86141ENG", resource="Periods")]
+    rows = [
+        {"snapshot_id": 1, "position": i, "region_code": "NT00", "periods": f"2021MM0{i}", "seasonally_adjusted_6": 300.0, "seasonally_adjusted_8": 4.0}
+        for i in (1, 2, 3)
+    ]
+    folder = write_landing(str(tmp_path), {"snapshots": snapshots, "unemployment_rows": rows, "period_status": metadata(3, {"2021MM01": "Definitief"})})
+    build = StatsBuild(spark, folder)
+    trends = build.dashboard_monthly_trends()
+    assert "Join" not in trends._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["year_month"] for r in trends.collect()) == ["2021-01", "2021-02", "2021-03"]
+    # Marts of other staging tables are not taken for those of the landed files.
+    staging = {name: df.where("region_code = ''") for name, df in build.all_staging.items()}
+    assert build.with_staging(staging).dashboard_monthly_trends().count() == 0
+    assert StatsBuild(spark, folder).dashboard_monthly_trends().count() == 3
