@@ -1,8 +1,9 @@
-"""Rows move between tasks once: chosen envelopes are found before, and marts are joined once."""
+"""Rows move between tasks once: chosen envelopes are found before, and marts are joined once, where their regions lie."""
 
 import re
 
 from tests.landing_builder import envelope, metadata, write_landing
+from wagepulse.operators import marts
 from wagepulse.operators.validate import metadata_envelopes, of_likely_envelopes, supplied_rows
 from wagepulse.plans.build import StatsBuild
 from wagepulse.sources.landing import Landing
@@ -54,3 +55,23 @@ def test_reports_read_the_stored_mart(spark, tmp_path):
     staging = {name: df.where("region_code = ''") for name, df in build.all_staging.items()}
     assert build.with_staging(staging).dashboard_monthly_trends().count() == 0
     assert StatsBuild(spark, folder).dashboard_monthly_trends().count() == 3
+
+
+def test_marts_are_joined_where_their_regions_lie(spark, tmp_path):
+    build = StatsBuild(spark, write_landing(str(tmp_path), {}))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        labour_market = marts.fct_labour_market_periodic(build.unemployment, build.wages, build.cpi, build.fct_wages_prices())
+        for mart in (labour_market, marts.fct_vacancies(build.vacancies, build.unemployment)):
+            plan = mart._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+
+
+def test_rows_are_dealt_to_their_suppliers_by_region_only(spark, tmp_path):
+    landing = Landing(spark, write_landing(str(tmp_path), {}))
+    rows = supplied_rows(landing, CPI, spark.createDataFrame([], SUPPLIERS).hint("merge"), parts=4)
+    by_region = [keys for keys in _dealt_by(rows) if "region_code" in keys]
+    assert by_region and not [keys for keys in by_region if "," in keys]
